@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecraft.session import ship_package
+
 
 def apply_function(df: DataFrame, fn: Callable[..., pd.DataFrame | pd.Series], cols: list[str],
                    return_type: str, keep: list[str] | None = None,
@@ -23,6 +25,7 @@ def apply_function(df: DataFrame, fn: Callable[..., pd.DataFrame | pd.Series], c
     ``fn`` returns a Series for one result or a DataFrame for several; with
     a struct ``return_type`` the fields become columns of the output.
     """
+    ship_package(df.sparkSession)
     udf = F.pandas_udf(fn, returnType=return_type)
     out = df.select(*(keep if keep is not None else df.columns),
                     udf(*[F.col(c) for c in cols]).alias(name))
@@ -39,6 +42,8 @@ def map_with_client(df: DataFrame, factory: Callable[[], object],
 
     ``call(client, batch)`` returns the output rows for one pandas batch.
     """
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = factory()
         for batch in batches:

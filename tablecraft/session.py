@@ -85,3 +85,37 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None):
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Jobs that run Python inside tasks (pandas UDFs, ``mapInPandas``) pickle
+    functions by reference to their module, so executors must be able to
+    import ``tablecraft``. The package is zipped into the job folder and
+    registered with ``addPyFile``; Spark distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tablecraft_shipped", False):
+        return
+    import os
+    import zipfile
+
+    import tablecraft
+
+    pkg_dir = os.path.dirname(os.path.abspath(tablecraft.__file__))
+    root = checkpoint_root(spark)
+    local = root.startswith("/") or root.startswith("file:")
+    base = root[len("file:"):] if root.startswith("file:") else root
+    out_dir = os.path.join(base, f"pyfiles-{uuid.uuid4().hex[:12]}") if local else \
+        tempfile.mkdtemp(prefix="tablecraft-pyfiles-")
+    os.makedirs(out_dir, exist_ok=True)
+    zip_path = os.path.join(out_dir, "tablecraft.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    sc._tablecraft_shipped = True
