@@ -341,6 +341,10 @@ SELECT DISTINCT history_id, user_id, movie_id, TIMESTAMP '2024-06-01 00:00:00' A
 FROM watch_history
 """
 
+DISTINCT_WATCH_SQL = """
+SELECT DISTINCT history_id, user_id, movie_id, watched_at FROM watch_history
+"""
+
 ASSIGN_SERIAL_SQL = """
 SELECT movie_id, row_number() OVER (ORDER BY movie_id) AS new_id FROM (SELECT DISTINCT * FROM movies)
 """

@@ -69,14 +69,22 @@ def latest_landing(files: DataFrame) -> DataFrame:
     return files.groupBy("file_path").agg(best).select("file_path", "latest.landed_at", "latest.body")
 
 
-def valid_snapshot_files(files: DataFrame) -> DataFrame:
-    """Valid snapshot files, one row per file path, with their elements and snapshot time."""
-    return (latest_landing(files)
-            .select("file_path", parse_json_array(F.col("body")).alias("elements"))
+def parse_snapshots(files: DataFrame) -> DataFrame:
+    """Valid snapshot files among rows of ``file_path, body`` (one row per file).
+
+    Keeps files whose name ends in ``.json`` and whose body is a JSON array,
+    with the array's elements (as JSON texts) and the snapshot time.
+    """
+    return (files.select("file_path", parse_json_array(F.col("body")).alias("elements"))
             .filter(is_json_name(F.col("file_path")) & F.col("elements").isNotNull())
             .withColumn("snapshot_ts", snapshot_time(F.col("file_path"))))
 
 
+def valid_snapshot_files(files: DataFrame) -> DataFrame:
+    """Valid snapshot files, one row per file path, with their elements and snapshot time."""
+    return parse_snapshots(latest_landing(files))
+
+
 def skipped_files(files: DataFrame) -> DataFrame:
     """Landed files that are skipped, with the reason."""
     distinct = latest_landing(files)
@@ -120,6 +128,11 @@ def first_market_rows(snapshots: DataFrame) -> DataFrame:
     return first_records(snapshots).select("file_path", "snapshot_ts", *_fields("rec", MARKET_FIELDS))
 
 
+def first_metadata_rows(snapshots: DataFrame) -> DataFrame:
+    """Metadata columns of the first record of each asset in each file."""
+    return first_records(snapshots).select("file_path", *_fields("rec", METADATA_FIELDS))
+
+
 def latest_records(snapshots: DataFrame) -> DataFrame:
     """Per asset id, the record from the latest snapshot (then greatest path, then position)."""
     recs = all_records(snapshots).filter(F.col("rec.id").isNotNull())

@@ -56,7 +56,10 @@ def read_csv_format(spark: SparkSession, path: str, schema: T.StructType,
            .option("nullValue", "\u0000").option("emptyValue", "")
            .schema(string_schema).csv(path)
            .withColumn("source_file", F.col("_metadata.file_name")))
-    rejected = raw.filter(F.col("_corrupt_record").isNotNull()).select("source_file", "_corrupt_record")
+    # The first field is kept beside the raw line: Spark refuses queries that
+    # read only the corrupt-record column of a raw CSV scan.
+    rejected = (raw.filter(F.col("_corrupt_record").isNotNull())
+                .select("source_file", F.col("_c0").alias("first_field"), "_corrupt_record"))
     good = raw.filter(F.col("_corrupt_record").isNull())
     exprs = []
     for i, f in enumerate(schema.fields):
