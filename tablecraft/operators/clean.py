@@ -119,15 +119,19 @@ def fill_nulls(df: DataFrame, numbers=0, text: str | None = "Unknown",
 
 
 def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where the predicate is true; NULL never passes."""
-    return df.filter(F.coalesce(predicate, F.lit(False)))
+    """Keep rows where the predicate is true; NULL never passes.
+
+    A filter already drops rows whose predicate is NULL, so the predicate is
+    passed as written and stays eligible for pushdown to the scan.
+    """
+    return df.filter(predicate)
 
 
 def filter_rules(df: DataFrame, rules: Iterable[Column]) -> DataFrame:
-    """Keep rows passing every rule; a rule that is NULL fails."""
+    """Keep rows passing every rule; a rule that is NULL fails (as any filter does)."""
     cond = F.lit(True)
     for r in rules:
-        cond = cond & F.coalesce(r, F.lit(False))
+        cond = cond & r
     return df.filter(cond)
 
 

@@ -201,16 +201,20 @@ def load_catalogue(spark: SparkSession, tables_dir: str, target_dir: str | None
     for table in ("movies", "viewers", "watch_history", "movie_ratings"):
         cols = raw[table].columns
         spark.createDataFrame([], SCHEMAS[table]).write.mode("overwrite").parquet(f"{target_dir}/{table}")
-        batch = flagged[table]
-        stats = (batch.agg(F.count(F.lit(1)).alias("rows_clean"),
-                           F.count_if(F.col("violates")).alias("violating_rows")).first())
-        rows_read = raw[table].count()
-        loaded = stats["violating_rows"] == 0
-        if loaded:
-            batch.select(*cols).write.mode("append").parquet(f"{target_dir}/{table}")
-        else:
-            batch.filter("violates").select(*cols).write.mode("overwrite") \
-                .parquet(f"{target_dir}/rejected/{table}")
+        # Used for the counts and then for the write: kept across both actions.
+        batch = flagged[table].persist()
+        try:
+            stats = (batch.agg(F.count(F.lit(1)).alias("rows_clean"),
+                               F.count_if(F.col("violates")).alias("violating_rows")).first())
+            rows_read = raw[table].count()
+            loaded = stats["violating_rows"] == 0
+            if loaded:
+                batch.select(*cols).write.mode("append").parquet(f"{target_dir}/{table}")
+            else:
+                batch.filter("violates").select(*cols).write.mode("overwrite") \
+                    .parquet(f"{target_dir}/rejected/{table}")
+        finally:
+            batch.unpersist()
         reports.append((table, rows_read, stats["rows_clean"], stats["violating_rows"], loaded))
     return spark.createDataFrame(
         reports, "table string, rows_read bigint, rows_clean bigint, violating_rows bigint, loaded boolean")

@@ -101,22 +101,33 @@ def all_records(snapshots: DataFrame) -> DataFrame:
             .withColumn("rec", F.from_json("record_json", RECORD_SCHEMA)))
 
 
-def unique_records(elements: Column) -> Column:
-    """Per file array: ``(position, rec)`` of each id's first record, NULL ids dropped.
+def with_unique_records(snapshots: DataFrame, name: str = "unique") -> DataFrame:
+    """Add, per file array, ``(position, rec)`` of each id's first record (NULL ids dropped).
 
     A record is kept when no earlier element carries the same id, computed on
-    the array in place (no shuffle).
+    the array in place (no shuffle). The parsed records and their ids are
+    separate columns so each element's JSON is parsed once, not once per
+    comparison.
     """
-    parsed = F.transform(elements, lambda x: F.from_json(x, RECORD_SCHEMA))
-    ids = F.transform(parsed, lambda r: r["id"])
-    indexed = F.transform(parsed, lambda r, i: F.struct(i.alias("position"), r.alias("rec")))
-    return F.filter(indexed, lambda e: e["rec"]["id"].isNotNull() & ~F.exists(
-        F.slice(ids, F.lit(1), e["position"]), lambda y: y == e["rec"]["id"]))
+    parsed = snapshots.withColumn("__parsed", F.transform("elements", lambda x: F.from_json(x, RECORD_SCHEMA)))
+    with_ids = parsed.withColumn("__ids", F.transform("__parsed", lambda r: r["id"]))
+    indexed = F.transform("__parsed", lambda r, i: F.struct(i.alias("position"), r.alias("rec")))
+    firsts = F.filter(indexed, lambda e: e["rec"]["id"].isNotNull() & ~F.exists(
+        F.slice(F.col("__ids"), F.lit(1), e["position"]), lambda y: y == e["rec"]["id"]))
+    return with_ids.withColumn(name, firsts).drop("__parsed", "__ids")
 
 
 def first_records(snapshots: DataFrame) -> DataFrame:
-    """Per file, the first record of each asset id (NULL ids dropped)."""
-    return snapshots.select("file_path", "snapshot_ts", F.inline(unique_records(F.col("elements"))))
+    """Per file, the first record of each asset id (NULL ids dropped).
+
+    Records are exploded and parsed once each; the smallest position per
+    (file, id) is a partial-then-final ``min`` aggregate, so a file's
+    records move at most once and a repeated id never multiplies rows.
+    """
+    recs = all_records(snapshots).filter(F.col("rec.id").isNotNull())
+    first = F.min(F.struct("position", "rec")).alias("first")
+    return (recs.groupBy("file_path", "snapshot_ts", F.col("rec.id").alias("__id")).agg(first)
+            .select("file_path", "snapshot_ts", "first.position", "first.rec"))
 
 
 def _fields(rec: str, fields: list[tuple[str, str]]) -> list[Column]:
@@ -172,7 +183,7 @@ def top_n_per_snapshot(snapshots: DataFrame, n: int = 50) -> DataFrame:
     Sorts each file's de-duplicated array in place (market cap descending,
     NULLs last, then id) and keeps the first ``n``.
     """
-    unique = unique_records(F.col("elements"))
+    unique = F.col("unique")
     keyed = F.transform(unique, lambda e: F.struct(e["rec"]["id"].alias("coin_id"),
                                                    e["rec"]["market_cap"].alias("market_cap_usd")))
 
@@ -188,7 +199,7 @@ def top_n_per_snapshot(snapshots: DataFrame, n: int = 50) -> DataFrame:
     ranked = F.transform(F.slice(F.array_sort(keyed, cmp), 1, n),
                          lambda e, i: F.struct(e["coin_id"].alias("coin_id"), (i + 1).alias("rank"),
                                                e["market_cap_usd"].alias("market_cap_usd")))
-    return snapshots.select("file_path", F.inline(ranked))
+    return with_unique_records(snapshots).select("file_path", F.inline(ranked))
 
 
 def roi_percentages(snapshots: DataFrame) -> DataFrame:

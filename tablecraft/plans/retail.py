@@ -66,7 +66,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
     so it runs map-side and shrinks the shuffle.
     """
     norm = normalize_events(raw.select(*RAW_COLUMNS))
-    valid = norm.filter(F.coalesce(valid_line(F.col("price"), F.col("quantity")), F.lit(False)))
+    valid = norm.filter(valid_line(F.col("price"), F.col("quantity")))  # NULL fails, and stays pushable
     distinct = valid.dropDuplicates()
     ts = parse_iso_timestamp(F.col("event_time"))
     return distinct.withColumns({
@@ -258,19 +258,21 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_and_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean raw events, write them as header CSV and as Parquet, return the stored rows."""
     out_dir = out_dir or job_dir(spark, "retail-clean")
-    clean = _clean(spark, tables_dir)
-    write_csv(clean, f"{out_dir}/csv_cleaned")
-    write_parquet(clean, f"{out_dir}/parquet_cleaned")
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out_dir}/parquet_cleaned")
+    # Cleaning (with its de-duplication shuffle) runs once: Parquet is
+    # written first and the CSV export reads the stored columns back.
+    write_parquet(_clean(spark, tables_dir), f"{out_dir}/parquet_cleaned")
+    stored = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out_dir}/parquet_cleaned")
+    write_csv(stored, f"{out_dir}/csv_cleaned")
+    return stored
 
 
 def clean_and_export_sql(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The SQL-view form of the cleaning, written as header CSV and Parquet."""
     out_dir = out_dir or job_dir(spark, "retail-clean-sql")
-    clean = clean_events_sql(spark, read_raw_events(spark, tables_dir))
-    write_csv(clean, f"{out_dir}/csv_cleaned")
-    write_parquet(clean, f"{out_dir}/parquet_cleaned")
-    return spark.read.parquet(f"{out_dir}/parquet_cleaned").select(*SQL_FORM_COLUMNS)
+    write_parquet(clean_events_sql(spark, read_raw_events(spark, tables_dir)), f"{out_dir}/parquet_cleaned")
+    stored = spark.read.parquet(f"{out_dir}/parquet_cleaned").select(*SQL_FORM_COLUMNS)
+    write_csv(stored, f"{out_dir}/csv_cleaned")
+    return stored
 
 
 def export_partitioned(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

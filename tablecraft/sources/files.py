@@ -56,9 +56,13 @@ def read_csv_format(spark: SparkSession, path: str, schema: T.StructType,
            .option("nullValue", "\u0000").option("emptyValue", "")
            .schema(string_schema).csv(path)
            .withColumn("source_file", F.col("_metadata.file_name")))
-    # The first field is kept beside the raw line: Spark refuses queries that
-    # read only the corrupt-record column of a raw CSV scan.
-    rejected = (raw.filter(F.col("_corrupt_record").isNotNull())
+    # The CSV parser checks a row's field count only when every field is
+    # requested, and Spark refuses queries that read only the corrupt-record
+    # column. The reject predicate therefore reads all fields, through a test
+    # that is always true.
+    reads_all_fields = F.length(F.concat_ws("", *[F.coalesce(F.col(f"_c{i}"), F.lit(""))
+                                                  for i in range(n)])) >= 0
+    rejected = (raw.filter(F.col("_corrupt_record").isNotNull() & reads_all_fields)
                 .select("source_file", F.col("_c0").alias("first_field"), "_corrupt_record"))
     good = raw.filter(F.col("_corrupt_record").isNull())
     exprs = []

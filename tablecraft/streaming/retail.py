@@ -24,7 +24,7 @@ PARTIAL_SCHEMA = "country string, user_id int, rows long, revenue double, batch_
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Normalize, filter and de-duplicate a stream of raw events (state: seen rows)."""
     norm = normalize_events(raw.select(*RAW_COLUMNS))
-    valid = norm.filter(F.coalesce(valid_line(F.col("price"), F.col("quantity")), F.lit(False)))
+    valid = norm.filter(valid_line(F.col("price"), F.col("quantity")))  # NULL fails, and stays pushable
     ts = parse_iso_timestamp(F.col("event_time"))
     return valid.dropDuplicates().withColumns({
         "event_ts": ts, "line_amount": F.col("price") * F.col("quantity"), "event_date": F.to_date(ts)})
