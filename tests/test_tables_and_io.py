@@ -39,6 +39,8 @@ def test_csv_keeps_padding_and_nulls(spark):
 def test_warehouse_format_null_tokens_and_rejects(spark):
     root = tempfile.mkdtemp(prefix="fmt-")
     path = os.path.join(root, "load.csv")
+    # Made-up rows for the test: NULL spellings, a short fraction, and one
+    # deliberately broken line with too few fields.
     with open(path, "w") as fh:
         fh.write("id,price,at\n1,NULL,2024-03-01 10:00:00.000001\n2,null,\n3,,2024-03-02 00:00:00.5\n"
                  "4,2.5,2024-03-03 01:02:03.000000\nbad,row\n")
