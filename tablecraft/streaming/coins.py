@@ -107,14 +107,21 @@ def refined_union(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
     """Copy files (source path -> target path) with the Hadoop file system API."""
+    from concurrent.futures import ThreadPoolExecutor
+
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     fs_path = jvm.org.apache.hadoop.fs.Path
-    for src, dst in pairs:
-        s, d = fs_path(src), fs_path(dst)
+
+    def copy(pair: tuple[str, str]) -> None:
+        s, d = fs_path(pair[0]), fs_path(pair[1])
         jvm.org.apache.hadoop.fs.FileUtil.copy(s.getFileSystem(conf), s, d.getFileSystem(conf), d,
                                                False, True, conf)
 
+    # Copies are metadata-bound object-store calls: run a bounded number at once.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(copy, pairs))
+
 
 def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed objects as ``file_path, stored`` without reading their contents."""
