@@ -16,11 +16,29 @@ def _ident(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def create_namespace(spark: SparkSession, name: str, replace: bool = False) -> None:
-    """Create a namespace (database); with ``replace`` drop it and its tables first."""
+def create_namespace(spark: SparkSession, name: str, replace: bool = False,
+                     location: str | None = None) -> None:
+    """Create a namespace (database), optionally at a location; ``replace`` drops it first."""
     if replace:
         spark.sql(f"DROP DATABASE IF EXISTS {_ident(name)} CASCADE")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(name)}")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(name)}{where}")
+
+
+def chain_views(spark: SparkSession, base: DataFrame, base_name: str,
+                steps: dict[str, str]) -> DataFrame:
+    """Register ``base`` as a view, then each SQL step as a named view over the earlier ones.
+
+    Step texts may refer to earlier views by name. Returns the last view.
+    Catalyst inlines the views into one plan, so the chain costs nothing
+    over writing the query at once.
+    """
+    base.createOrReplaceTempView(base_name)
+    last = base_name
+    for name, text in steps.items():
+        spark.sql(text).createOrReplaceTempView(name)
+        last = name
+    return spark.table(last)
 
 
 def create_table(spark: SparkSession, name: str, schema: str | T.StructType, location: str,

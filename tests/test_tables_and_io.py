@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 def test_create_append_replace(spark):
     root = tempfile.mkdtemp(prefix="tables-")
-    tables.create_namespace(spark, "shop_test", replace=True)
+    tables.create_namespace(spark, "shop_test", replace=True, location=f"{root}/db")
     tables.create_table(spark, "shop_test.items", "id bigint, name string", f"{root}/items")
     rows = spark.createDataFrame([("b", 2), ("a", 1)], "name string, id bigint")
     tables.table_append(rows, "shop_test.items")
@@ -23,7 +23,7 @@ def test_create_append_replace(spark):
     assert spark.table("shop_test.items").count() == 4
     tables.table_replace(rows.limit(1), "shop_test.items")
     assert spark.table("shop_test.items").count() == 1
-    tables.create_namespace(spark, "shop_test", replace=True)
+    spark.sql("DROP DATABASE shop_test CASCADE")
 
 
 def test_csv_keeps_padding_and_nulls(spark):
