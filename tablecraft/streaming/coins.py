@@ -123,6 +123,19 @@ def _copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
         list(pool.map(copy, pairs))
 
 
+def _run_label(run_ts: str, paths: list[str]) -> str:
+    """Output folder of one ingest run: its time and a digest of exactly the files it read.
+
+    A retried run reads the same files and overwrites its own folder; another
+    run on the same day reads other files and gets a folder of its own.
+    """
+    import hashlib
+
+    digest = hashlib.sha1("\n".join(sorted(paths)).encode("utf-8")).hexdigest()[:16]
+    stamp = "".join(ch for ch in run_ts if ch.isdigit())
+    return f"run={stamp}-{digest}"
+
+
 def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed objects as ``file_path, stored`` without reading their contents."""
     return (spark.read.format("binaryFile").load(landing_dir)
@@ -148,7 +161,7 @@ def ingest_and_archive(spark: SparkSession, landing_dir: str, processed_dir: str
                  .option("basePath", landing_dir).text([r["stored"] for r in manifest])
                  .select("file_path", "body"))
         wanted = files.filter(F.col("file_path").endswith(f".{ext}"))
-        _refine_batch(wanted, out_dir, f"run={run_ts[:10]}", run_ts)
+        _refine_batch(wanted, out_dir, _run_label(run_ts, [r["file_path"] for r in manifest]), run_ts)
         valid = (wanted.select("file_path", F.size(parse_json_array(F.col("body"))).alias("records"))
                  .filter(F.col("records") >= 0))
         read_paths = {r["file_path"]: r["records"] for r in valid.collect()}  # one row per file read
