@@ -122,6 +122,5 @@ def attach_by_position(df: DataFrame, df_order: list[Column], values: DataFrame,
     if n_df != n_values:
         raise ValueError(f"cannot attach {n_values} values to {n_df} rows")
     left = row_index(df, df_order, "__pos")
-    right = row_index(values.select(*[c for c in values.columns]), values_order, "__pos") \
-        .select("__pos", F.col(value_col).alias(name))
+    right = row_index(values, values_order, "__pos").select("__pos", F.col(value_col).alias(name))
     return left.join(right, "__pos").drop("__pos")

@@ -252,6 +252,23 @@ def rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "avg_rating"))
 
 
+def movie_watch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watches and distinct viewers per cleaned movie (every cleaned movie appears).
+
+    Distinct watch rows are counted per movie with a (movie, viewer) partial
+    aggregate first, so the most-watched movies move one row per viewer, not
+    per watch; the result is joined to the cleaned movies.
+    """
+    movies = clean_movies(read_raw(spark, tables_dir, "movies")).select("movie_id", "title").distinct()
+    watches = read_distinct(spark, tables_dir, "watch_history").filter(F.col("movie_id").isNotNull())
+    per_viewer = watches.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_movie = per_viewer.groupBy("movie_id").agg(F.sum("n").alias("watches"),
+                                                 F.count("user_id").alias("viewers"))
+    return (movies.join(per_movie, "movie_id", "left")
+            .select("movie_id", "title", F.coalesce(F.col("watches"), F.lit(0)).cast("long").alias("watches"),
+                    F.coalesce(F.col("viewers"), F.lit(0)).cast("long").alias("viewers")))
+
+
 def watch_rate_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watched and rated (viewer, movie) pairs with membership flags."""
     pairs = []
@@ -394,3 +411,11 @@ SELECT user_id, name || ' <' || email || '> [' || plan_type || ']' AS label,
        name AS contact_name, email AS contact_email
 FROM (SELECT DISTINCT * FROM viewers)
 """
+
+MOVIE_WATCH_COUNTS_SQL = f"""
+WITH m AS (SELECT DISTINCT movie_id, title FROM ({CLEAN_MOVIES_SQL})),
+     w AS (SELECT movie_id, count(*) AS watches, count(DISTINCT user_id) AS viewers
+           FROM (SELECT DISTINCT * FROM watch_history) WHERE movie_id IS NOT NULL GROUP BY movie_id)
+SELECT m.movie_id, m.title, coalesce(w.watches, 0) AS watches, coalesce(w.viewers, 0) AS viewers
+FROM m LEFT JOIN w USING (movie_id)
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.text import last_word, python_slice
@@ -118,6 +118,18 @@ def apply_rating_summary(df: DataFrame,
                           keep=["enrollment_id", "age", "course_rating"])
 
 
+def completion_by_category(df: DataFrame) -> DataFrame:
+    """Rows per (category, completion status) and their share of the category's rows.
+
+    Counts are a grouped aggregate first; the per-category total is a window
+    over those few aggregated rows, never over the enrollment rows. NULL
+    category and NULL status form their own groups.
+    """
+    counts = df.groupBy("category", "completion_status").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("category"))
+    return counts.withColumn("share", F.col("rows") / total)
+
+
 # --- jobs: (spark, tables_dir) -> DataFrame -------------------------------------
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +200,10 @@ def user_function_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_rating_summary(read_enrollments(spark, tables_dir))
 
 
+def completion_by_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completion_by_category(read_enrollments(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) for tests -----------------------------------------
 
 ANALYSIS_SQL = r"""
@@ -279,3 +295,9 @@ DROP_COLUMNS_SQL = """
 SELECT enrollment_id, course_name, category, student_name, age, country, enrollment_date,
        completion_status, course_rating FROM enrollments
 """
+
+COMPLETION_BY_CATEGORY_SQL = """
+SELECT category, completion_status, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY category) AS share
+FROM enrollments GROUP BY category, completion_status
+"""
