@@ -176,16 +176,26 @@ def table_shape(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def user_baskets(clean: DataFrame, hot_product: int = HOT_PRODUCT) -> DataFrame:
-    """Per user and date: the sorted product list, its distinct set, size and hot flag."""
-    baskets = (clean.filter(F.col("user_id").isNotNull())
-               .groupBy("user_id", "event_date")
-               .agg(F.array_sort(F.collect_list("product_id")).alias("products")))
-    distinct = F.array_distinct("products")
+    """Per user and date: the sorted product list (repeats kept), its distinct set, size and hot flag.
+
+    Events are first counted per (user, date, product) with a map-side
+    partial aggregate, so a user's daily group gathers one (product, count)
+    entry per distinct product rather than one entry per event; the sorted
+    list with repeats is expanded from those counts.
+    """
+    per_product = (clean.filter(F.col("user_id").isNotNull())
+                   .groupBy("user_id", "event_date", "product_id").agg(F.count(F.lit(1)).alias("times")))
+    # Events without a product keep their user-day (with an empty basket) but
+    # add no entry.
+    baskets = (per_product.groupBy("user_id", "event_date")
+               .agg(F.array_sort(F.collect_list(F.struct("product_id", "times"))).alias("entries"))
+               .withColumn("entries", F.filter("entries", lambda e: e["product_id"].isNotNull())))
+    products = F.flatten(F.transform("entries", lambda e: F.array_repeat(e["product_id"], e["times"].cast("int"))))
+    distinct = F.transform("entries", lambda e: e["product_id"])
     return baskets.select(
-        "user_id", "event_date", "products",
-        distinct.alias("distinct_products"),
-        F.size("products").cast("int").alias("n"),
-        F.array_contains("products", hot_product).alias("has_hot"),
+        "user_id", "event_date", products.alias("products"), distinct.alias("distinct_products"),
+        F.aggregate("entries", F.lit(0), lambda acc, e: acc + e["times"].cast("int")).alias("n"),
+        F.exists("entries", lambda e: e["product_id"] == hot_product).alias("has_hot"),
         F.array_append(distinct, F.lit(0)).alias("added"))
 
 
