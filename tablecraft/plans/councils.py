@@ -76,13 +76,19 @@ def property_report(union: DataFrame, prices: DataFrame, volumes: DataFrame,
 
 
 def join_counts(union: DataFrame, report: DataFrame) -> DataFrame:
-    """Row counts before and after the joins, and how many rows found each measure."""
-    before = union.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = report.agg(F.count(F.lit(1)).alias("rows_after"),
-                       F.count("avg_price_nov_2019").alias("price_matches"),
-                       F.count("sales_volume_sep_2019").alias("volume_matches"))
-    one = F.lit(1)
-    return before.withColumn("__k", one).join(after.withColumn("__k", one), "__k").drop("__k")
+    """Row counts before and after the joins, and how many rows found each measure.
+
+    One aggregate over both inputs tagged by side, so no join is needed.
+    """
+    before = union.select(F.lit(True).alias("__before"),
+                          F.lit(None).cast("double").alias("avg_price_nov_2019"),
+                          F.lit(None).cast("int").alias("sales_volume_sep_2019"))
+    after = report.select(F.lit(False).alias("__before"), "avg_price_nov_2019", "sales_volume_sep_2019")
+    return before.unionByName(after).agg(
+        F.count_if(F.col("__before")).alias("rows_before"),
+        F.count_if(~F.col("__before")).alias("rows_after"),
+        F.count("avg_price_nov_2019").alias("price_matches"),
+        F.count("sales_volume_sep_2019").alias("volume_matches"))
 
 
 def price_change_check(prices: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -196,3 +202,10 @@ SELECT a.council_type, a.rows, b.report_rows, a.rows = b.report_rows AS keeps_co
 FROM (SELECT council_type, count(*) AS rows FROM u GROUP BY 1) a
 JOIN (SELECT council_type, count(*) AS report_rows FROM r GROUP BY 1) b USING (council_type)
 """
+
+JOIN_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM ({COUNCIL_UNION_SQL})) AS rows_before,
+       count(*) AS rows_after, count(avg_price_nov_2019) AS price_matches,
+       count(sales_volume_sep_2019) AS volume_matches
+FROM ({PROPERTY_REPORT_SQL})
+"""
