@@ -111,3 +111,21 @@ def test_auto_ingest_loads_each_file_once(spark):
     assert all("price" not in json.loads(r.row_json) for r in rows if "\"a\"" not in r.row_json)
     status = CS.ingest_status(spark, tables).collect()
     assert sorted(r.rows for r in status) == [2, 2]
+
+
+def test_two_ingest_runs_on_one_day_keep_both(spark):
+    root = tempfile.mkdtemp(prefix="ingest-runs-")
+    landing, processed, out = f"{root}/landing", f"{root}/processed", f"{root}/refined"
+    first = [_snapshot("raw/feed-0/cryptodata_raw_2024-03-01 10:00:00.000001.json", ["aa", "bb"])]
+    second = [_snapshot("raw/feed-0/cryptodata_raw_2024-03-01 12:00:00.000001.json", ["cc"]),
+              ("raw/feed-0/readme.txt", "not a snapshot")]
+    CS.write_landing(spark.createDataFrame(first, "file_path string, body string"), landing)
+    CS.ingest_and_archive(spark, landing, processed, out)
+    CS.write_landing(spark.createDataFrame(second, "file_path string, body string"), landing)
+    zones = {r.file_path: (r.zone, r.records) for r in CS.ingest_and_archive(spark, landing, processed, out).collect()}
+    again = CS.ingest_and_archive(spark, landing, processed, out)  # nothing pending: nothing changes
+    assert sorted(r.coin_id for r in CS.refined_market(spark, out).collect()) == ["aa", "bb", "cc"]
+    assert zones == {first[0][0]: ("processed", 3), second[0][0]: ("processed", 2),
+                     "raw/feed-0/readme.txt": ("unprocessed", None)}
+    assert rows_of(again) == rows_of(spark.createDataFrame(
+        [(p, z, n) for p, (z, n) in zones.items()], "file_path string, zone string, records bigint"))
