@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablecraft.llm.frames import table
+from tablecraft.llm.frames import CHUNKS, added, chunks_of, table
 from tablecraft.llm.words import Words, word_parts
 from tablecraft.session import ship_package
 
@@ -36,7 +36,6 @@ PART_WORDS = 2 * CELL_WORDS
 LEAST_WORDS = 8
 #: Items that are searched for at once; a larger benchmark takes one pass over the documents for each so many.
 ITEMS_AT_ONCE = 20_000
-_CHUNK = 64
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -100,21 +99,6 @@ class Items:
         into[terms[order][runs]] += np.add.reduceat(near[row[order]] * weight[order], runs, axis=0)
 
 
-def _batches(items, summarise):
-    """A function for mapInArrow that adds up ``summarise(words, total)`` over a task's texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, width = summarise.shape
-        total = np.zeros((size, width), np.float32 if width > 1 else np.float64)
-        for batch in batches:
-            for _, _, words in word_parts(batch.column(0)):
-                summarise(items.value, words, total)
-        for at in range(0, size, _CHUNK):
-            if total[at:at + _CHUNK].any():
-                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([total[at:at + _CHUNK].tobytes()])],
-                                                 ["chunk", "sums"])
-    return run
-
-
 class _CellCounts:
     """In how many cells each term is; the last entry counts all cells."""
 
@@ -140,22 +124,17 @@ class _Projection:
 
 
 def _summed(texts: DataFrame, items, summarise) -> np.ndarray:
-    """Sum over all texts; tasks' sums meet chunk by chunk, and only the totals come to the driver."""
+    """Add up what ``summarise(items, words, total)`` finds in all texts."""
     kind = np.float32 if summarise.shape[1] > 1 else np.float64
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(summarise.shape, kind)
         for batch in batches:
-            for chunk, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(sums, kind).astype(np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
-                                         ["chunk", "sums"])
+            for _, _, words in word_parts(batch.column(0)):
+                summarise(items.value, words, total)
+        yield from chunks_of(total)
 
-    out = np.zeros(summarise.shape)
-    parts = texts.mapInArrow(_batches(items, summarise), "chunk int, sums binary").repartition("chunk")
-    for chunk, sums in parts.mapInArrow(add, "chunk int, sums binary").collect():
-        out[chunk:chunk + _CHUNK] = np.frombuffer(sums).reshape(-1, summarise.shape[1])
-    return out
+    return added(texts.mapInArrow(run, CHUNKS), summarise.shape, kind)
 
 
 def fit_items(texts: DataFrame, rows: list[tuple[int, str]]) -> Items:
@@ -171,6 +150,7 @@ def fit_items(texts: DataFrame, rows: list[tuple[int, str]]) -> Items:
     items.weights = np.zeros(size, np.float32)
     items.weights[rare] = weights[rare]
     start = np.random.default_rng(5).standard_normal((size, RANK)).astype(np.float32)
+    start[items.weights == 0] = 0
     total = _summed(texts, spark.sparkContext.broadcast(items), _Projection(size, start))
     terms, numbers = np.concatenate(items.terms).astype(np.int64), np.repeat(np.arange(len(items.ids)), [*map(len, items.terms)])
     items.spread(terms, numbers, start, total)  # common terms have no weight and add nothing

@@ -125,3 +125,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one document of each group: the one with the smallest id (NULL last), with its columns as they are.
+
+    Of repeated rows with that id and text one stays, too.
+    """
+    keys = {"__none": F.col(id_col).isNull(), "__id": F.coalesce(id_col, F.lit(0)), "__text": F.xxhash64(text_col)}
+    keyed = docs.select(F.struct(*(c.alias(name) for name, c in keys.items())).alias("key"), F.col(text_col).alias("text"))
+    first = near_duplicates(keyed, "key", "text", size, max_bits).select("component_id.*").distinct()
+    return docs.withColumns(keys).join(first, [*keys], "left_semi").dropDuplicates([*keys]).select(*docs.columns)
