@@ -74,7 +74,7 @@ def labelled_features(labelled: DataFrame, text_col: str, label_col: str) -> tup
 
 
 def fit(rows: tuple[np.ndarray, np.ndarray, np.ndarray], columns: int, slope: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        epochs: int = 12, batch: int = 128, rate: float = 0.3, seed: int = 7) -> np.ndarray:
+        steps: int = 1024, batch: int = 128, rate: float = 0.3, seed: int = 7) -> np.ndarray:
     """Fit ``DIMS`` x ``columns`` weights by AdaGrad over mini-batches.
 
     ``slope(picked, scores)`` returns the loss's derivative by the scores of the picked
@@ -85,21 +85,22 @@ def fit(rows: tuple[np.ndarray, np.ndarray, np.ndarray], columns: int, slope: Ca
     seen = np.full((DIMS, columns), 1e-6)
     size = np.sqrt(np.maximum(np.add.reduceat(np.append(counts, 0), splits[:-1]) * (np.diff(splits) > 0), 1)) if len(splits) > 1 else np.zeros(0)
     draw = np.random.default_rng(seed)
-    for _ in range(epochs):
-        order = draw.permutation(len(splits) - 1)
-        for at in range(0, len(order), batch):
-            picked = order[at:at + batch]
-            n = splits[picked + 1] - splits[picked]
-            row = np.repeat(np.arange(len(picked)), n)
-            where = np.repeat(splits[picked] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            used, place = np.unique(found[where], return_inverse=True)
-            value = counts[where] / size[picked][row]
-            out = np.stack([np.bincount(row, value * weights[used[place], k], len(picked)) for k in range(columns)], axis=1)
-            down = slope(picked, out) / len(picked)
-            for k in range(columns):
-                step = np.bincount(place, value * down[row, k], len(used)) + 1e-6 * weights[used, k]
-                seen[used, k] += step ** 2
-                weights[used, k] -= rate * step / np.sqrt(seen[used, k])
+    order = np.zeros(0, np.int64)
+    for _ in range(steps if len(splits) > 1 else 0):
+        if not len(order):
+            order = draw.permutation(len(splits) - 1)
+        picked, order = order[:batch], order[batch:]
+        n = splits[picked + 1] - splits[picked]
+        row = np.repeat(np.arange(len(picked)), n)
+        where = np.repeat(splits[picked] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        used, place = np.unique(found[where], return_inverse=True)
+        value = counts[where] / size[picked][row]
+        out = np.stack([np.bincount(row, value * weights[used[place], k], len(picked)) for k in range(columns)], axis=1)
+        down = slope(picked, out) / len(picked)
+        for k in range(columns):
+            step = np.bincount(place, value * down[row, k], len(used)) + 1e-6 * weights[used, k]
+            seen[used, k] += step ** 2
+            weights[used, k] -= rate * step / np.sqrt(seen[used, k])
     return weights.astype(np.float32)
 
 

@@ -40,9 +40,10 @@ INLINE_TAGS = frozenset(
     "span strike strong sub sup time tt u var wbr".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINER_TAGS = frozenset("body main article section div table tbody tr td center blockquote".split())
-#: Tags that a new one of their kind closes.
-CLOSING = {"p": "p", "li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th",
-           "option": "option"}
+#: Elements that a new one closes if they are open, and the elements that this doesn't reach out of.
+#: Any other new block closes an open paragraph.
+CLOSING = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "table tr"),
+           "th": ("td th", "table tr")}
 
 _TOKEN = re.compile(
     r"<!--(?:>|->|.*?(?:--!?>|\Z))"
@@ -101,12 +102,13 @@ def blocks_of(page: str) -> list[tuple[str, str, int, bool]]:
             if depth is not None:
                 del stack[depth:]
         elif tag not in VOID_TAGS:
-            if tag in CLOSING and tag not in INLINE_TAGS:
+            if tag not in INLINE_TAGS:
+                closed, limits = CLOSING.get(tag, ("p", ""))
                 for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] in CLOSING[tag].split():
+                    if stack[i][0] in closed.split():
                         del stack[i:]
                         break
-                    if stack[i][0] in CONTAINER_TAGS or stack[i][0] in ("ul", "ol", "dl"):
+                    if stack[i][0] in limits.split() or not limits and stack[i][0] not in INLINE_TAGS:
                         break
             name, skipped = _element(tag, token["attrs"])
             _, path, outside = stack[-1] if stack else ("", "", False)

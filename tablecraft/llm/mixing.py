@@ -68,7 +68,7 @@ def fit_domains(labelled: DataFrame, text_col: str, domain_col: str, domains: li
     def slope(picked: np.ndarray, out: np.ndarray) -> np.ndarray:
         return softmax(out) - np.eye(len(domains))[label[picked]]
 
-    return linear.fit(rows, len(domains), slope, epochs=4, rate=0.3)
+    return linear.fit(rows, len(domains), slope, steps=256)
 
 
 def _summed(members: DataFrame, size: int, part) -> np.ndarray:

@@ -64,7 +64,7 @@ def fit_grades(labelled: DataFrame, text_col: str, grade_col: str, grades: int =
         thresholds.sort()
         return (1 - high - low)[:, None]
 
-    return GradeModel(linear.fit(rows, 1, slope, epochs=16, rate=0.5), thresholds)
+    return GradeModel(linear.fit(rows, 1, slope, rate=0.5), thresholds)
 
 
 def with_grades(docs: DataFrame, model: GradeModel, text_col: str, expected: str, top: str) -> DataFrame:
