@@ -2,8 +2,7 @@
 
 Joins are plain equi-joins so Catalyst and adaptive execution choose the
 strategy from real sizes: a broadcast when one side turns out small at run
-time, a sort-merge join otherwise, with skewed partitions split. The
-library only forces a broadcast for sides whose size it has checked.
+time, a sort-merge join otherwise, with skewed partitions split.
 """
 
 from __future__ import annotations
@@ -15,19 +14,6 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.ordering import row_index
 
-# Largest side, in rows, that the library broadcasts on its own initiative.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the limit the frame
-    is returned unmarked and the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def left_enrich(base: DataFrame, lookups: list[tuple[DataFrame, str]], key: str) -> DataFrame:
     """Chained left equi-joins on ``key``; every base row stays.

@@ -68,7 +68,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     is accepted.
     """
     parsed = F.from_json(F.col("body"), "struct<query: string>")
-    is_object = F.ltrim(F.col("body")).startswith("{")
+    is_object = F.col("body").rlike(r"\A[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z")
     query = F.when(is_object, parsed["query"])
     ok = query.isNotNull() & (query != "")
     return requests.select(

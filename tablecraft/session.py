@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -89,6 +90,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None):
     return reader.parquet(table_path(tables_dir, name))
 
 
+def parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder, or an empty table if nothing has been written there yet.
+
+    Only a missing path counts as empty; any other read error is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per session.
 

@@ -25,11 +25,12 @@ from pyspark.sql import types as T
 
 from tablecraft.plans.coins import (MARKET_COLUMNS, METADATA_COLUMNS, first_market_rows,
                                     first_metadata_rows, parse_snapshots)
+from tablecraft.session import parquet_or_empty
 from tablecraft.sources.files import null_tokens_to_null, parse_json_array
 from tablecraft.streaming.state import use_rocksdb_state
 
 LANDING_SCHEMA = "body string, file_path string"
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 MARKET_TABLE_SCHEMA = T.StructType(
     [T.StructField("coin_id", T.StringType())]
     + [T.StructField(c, T.DoubleType()) for c in MARKET_COLUMNS[1:]]
@@ -181,11 +182,7 @@ def ingest_and_archive(spark: SparkSession, landing_dir: str, processed_dir: str
 
 def _processed_paths(spark: SparkSession, processed_dir: str, with_records: bool = False) -> DataFrame:
     schema = "file_path string, records long"
-    try:
-        done = spark.read.schema(schema).parquet(f"{processed_dir.rstrip('/')}/_processed")
-        done.limit(1).collect()
-    except Exception:  # no run has archived anything yet
-        done = spark.createDataFrame([], schema)
+    done = parquet_or_empty(spark, f"{processed_dir.rstrip('/')}/_processed", schema)
     done = done.dropDuplicates(["file_path"])
     return done if with_records else done.select("file_path")
 
@@ -240,11 +237,7 @@ def append_history(spark: SparkSession, refined_market_rows: DataFrame, history_
     cols = ["snapshot_ts", "file_path", "coin_id", "price_usd", "market_cap_usd", "volume_usd", "extracted_at"]
     schema = ("snapshot_ts timestamp, file_path string, coin_id string, price_usd double, "
               "market_cap_usd double, volume_usd double, extracted_at timestamp")
-    try:
-        existing = spark.read.schema(schema).parquet(history_dir)
-        existing.limit(1).collect()
-    except Exception:  # first run: no history yet
-        existing = spark.createDataFrame([], schema)
+    existing = parquet_or_empty(spark, history_dir, schema)
     new_rows = (refined_market_rows.select(*cols).dropDuplicates(["file_path", "coin_id"])
                 .join(existing.select("file_path", "coin_id"), ["file_path", "coin_id"], "left_anti"))
     new_rows.write.mode("append").parquet(history_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.temporal import parse_iso_timestamp
 from tablecraft.plans.retail import RAW_COLUMNS, RAW_SCHEMA, normalize_events, valid_line
+from tablecraft.session import parquet_or_empty
 from tablecraft.streaming.state import use_rocksdb_state
 
 PARTIAL_SCHEMA = "country string, user_id int, rows long, revenue double, batch_id long"
@@ -55,10 +56,7 @@ def run_revenue_stream(spark: SparkSession, landing_dir: str, state_dir: str,
 
 def revenue_report(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rows, revenue and distinct users per country over everything processed so far."""
-    try:
-        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state_dir}/partials")
-    except Exception:  # nothing processed yet
-        partials = spark.createDataFrame([], PARTIAL_SCHEMA)
+    partials = parquet_or_empty(spark, f"{state_dir}/partials", PARTIAL_SCHEMA)
     return (partials.groupBy("country")
             .agg(F.sum("rows").cast("long").alias("rows"), F.sum("revenue").alias("revenue"),
                  F.count_distinct("user_id").alias("unique_users"))

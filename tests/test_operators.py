@@ -34,16 +34,6 @@ def test_union_tagged_and_shape(spark, pairs):
     assert not constraints.expect_shape(u, rows=6).first().ok
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    plan_small = spark.range(100).join(combine.broadcast_if_small(small, 100), "id")
-    plan_big = spark.range(100).join(combine.broadcast_if_small(big, 100), "id")
-    assert "broadcast" in plan_small._jdf.queryExecution().analyzed().toString().lower() or \
-        "Broadcast" in plan_small._jdf.queryExecution().executedPlan().toString()
-    assert plan_small.count() == 10 and plan_big.count() == 100
-
-
 def test_dedup_by_key_keeps_latest(spark):
     # Made-up snapshot rows for the test, one key repeated with a tie on time.
     df = spark.createDataFrame([("a", 1, 5.0), ("a", 3, 7.0), ("a", 3, 6.0), ("b", 2, 1.0)],

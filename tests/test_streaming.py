@@ -108,7 +108,7 @@ def test_auto_ingest_loads_each_file_once(spark):
     rows = CS.warehouse_rows(spark, tables).collect()
     assert sorted(json.loads(r.row_json)["coin_id"] for r in rows) == ["a", "b", "c", "d"]
     assert [json.loads(r.row_json).get("price") for r in rows if "\"a\"" in r.row_json] == [1.5]
-    assert all("price" not in json.loads(r.row_json) for r in rows if "\"a\"" not in r.row_json)
+    assert all(json.loads(r.row_json)["price"] is None for r in rows if "\"a\"" not in r.row_json)
     status = CS.ingest_status(spark, tables).collect()
     assert sorted(r.rows for r in status) == [2, 2]
 

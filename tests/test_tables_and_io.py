@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.operators.udf import apply_function, map_with_client
@@ -81,3 +82,19 @@ def test_user_function_and_client(spark):
     res = map_with_client(df, Scaler, lambda c, b: b.assign(x=b.x * c.factor), "k int, x double")
     assert sorted((r.k, r.x) for r in res.collect() if r.x is not None) == [(1, 20.0)]
     assert res.filter(F.col("x").isNull()).count() == 1
+
+
+def test_only_a_missing_path_is_an_empty_table(spark, tmp_path):
+    from tablecraft.session import parquet_or_empty
+    assert parquet_or_empty(spark, str(tmp_path / "none"), "a long").count() == 0
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part.parquet").write_text("made up for the test: not Parquet")
+    with pytest.raises(Exception):
+        parquet_or_empty(spark, str(tmp_path / "bad"), "a long").count()
+
+
+def test_request_bodies_must_be_one_object(spark):
+    from tablecraft.plans.profiles import parse_requests
+    bodies = {1: '\n\t {"query": "x"} \n', 2: '{"query": "x"} junk', 3: '["query"]', 4: None, 5: '{"query": ""}'}  # made up for the test
+    df = spark.createDataFrame(list(bodies.items()), "request_id int, body string")
+    assert {r.request_id: r.status for r in parse_requests(df).collect()} == {1: 200, 2: 400, 3: 400, 4: 400, 5: 400}
