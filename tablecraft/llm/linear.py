@@ -2,7 +2,8 @@
 
 A text's features are its words, the last three bytes of each word (which show
 endings, tables and stray symbols) and a mark for each word that repeats the one
-before. All are hashed into ``DIMS`` weights.
+before. All are hashed into ``DIMS`` weights. A model may also use the starts of words, which find
+a stem in all its forms; they count once a text, however long it is, and have weights of their own.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tablecraft.session import ship_package
 DIMS = 1 << 18
 #: Most labelled texts that a classifier is fitted on, and most words of them in all: both keep the fit small.
 MAX_LABELLED = 8192
+LEAST_TEXTS, LINK = 5, 8.0
 
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +40,27 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out.ravel(), words.splits * 3
 
 
+def word_starts(words: Words) -> np.ndarray:
+    """Hashed starts of four, five and six bytes of each word (columns), numbered from ``DIMS`` on."""
+    out, start = np.empty((len(words.hashes), 3), np.int32), np.zeros(len(words.hashes), np.uint64)
+    for length in range(1, 7):
+        at = words.starts + length - 1
+        inside = at < words.ends
+        start = start * np.uint64(257) + np.where(inside, words.data[np.where(inside, at, 0)].astype(np.uint64) + np.uint64(1), np.uint64(0))
+        if length > 3:
+            out[:, length - 4] = DIMS + (mix(start + np.uint64(length << 56)) & np.uint64(DIMS - 1)).astype(np.int64)
+    return out
+
+
+def start_scores(weights: np.ndarray, words: Words) -> np.ndarray:
+    """Each row's summed weights of the distinct word starts in it, for a model of one column."""
+    starts = word_starts(words)
+    word, length = np.nonzero(weights[starts, 0])
+    row = np.searchsorted(words.splits, word, "right") - 1
+    once = np.unique(row * (2 * DIMS) + starts[word, length])
+    return np.bincount(once // (2 * DIMS), weights[once % (2 * DIMS), 0], len(words.splits) - 1)
+
+
 def scores(weights: np.ndarray, found: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Each row's summed weights over the root of its number of features; 0 for a text without words."""
     size = np.sqrt(np.maximum(np.diff(splits), 1))
@@ -48,42 +71,68 @@ def scores(weights: np.ndarray, found: np.ndarray, splits: np.ndarray) -> np.nda
     return out
 
 
-def labelled_features(labelled: DataFrame, text_col: str, label_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, splits and labels of the labelled rows, which must be at most ``MAX_LABELLED``."""
+def labelled_features(labelled: DataFrame, text_col: str, label_col: str,
+                      starts: bool = False) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """Features with their values and splits, and labels, of the labelled rows, which must be at most ``MAX_LABELLED``.
+
+    With ``starts``, the word starts of each text are among its features.
+    """
     ship_package(labelled.sparkSession)
 
     def count(batches):
         for batch in batches:
             for at, end, words in word_parts(batch.column(0)):
                 found, splits = features(words)
-                rows = [np.unique(found[a:b], return_counts=True) for a, b in zip(splits[:-1], splits[1:])]
+                first = word_starts(words) if starts else np.zeros((len(words.hashes), 0), np.int32)
+                rows = []
+                for a, b in zip(words.splits[:-1], words.splits[1:]):
+                    (ids, n), once = np.unique(found[3 * a:3 * b], return_counts=True), np.unique(first[a:b])
+                    rows.append((np.append(ids, once), np.append(n / np.sqrt(max(3 * (b - a), 1)), np.ones(len(once)))))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r.astype(np.int32).tobytes() for r, _ in rows], pa.binary()),
-                     pa.array([n.astype(np.int32).tobytes() for _, n in rows], pa.binary()),
-                     batch.column(1).slice(at, end - at)], ["found", "counts", "label"])
+                    [pa.array([ids.astype(np.int32).tobytes() for ids, _ in rows], pa.binary()),
+                     pa.array([values.astype(np.float32).tobytes() for _, values in rows], pa.binary()),
+                     batch.column(1).slice(at, end - at)], ["found", "values", "label"])
 
     table = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label")) \
-        .mapInArrow(count, "found binary, counts binary, label int").toArrow()
+        .mapInArrow(count, "found binary, values binary, label int").toArrow()
     if len(table) > MAX_LABELLED:
         raise ValueError(f"{len(table)} labelled rows; the fit takes {MAX_LABELLED}")
     found = [np.frombuffer(x.as_py(), np.int32) for x in table["found"]]
-    counts = [np.frombuffer(x.as_py(), np.int32) for x in table["counts"]]
+    values = [np.frombuffer(x.as_py(), np.float32) for x in table["values"]]
     splits = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-    join = lambda parts: np.concatenate([*parts, np.zeros(0, np.int32)])
-    return (join(found), join(counts), splits), np.array(table["label"].to_pylist(), np.int64)
+    join = lambda parts, kind: np.concatenate([*parts, np.zeros(0, kind)])
+    return (join(found, np.int32), join(values, np.float32), splits), np.array(table["label"].to_pylist(), np.int64)
+
+
+def linked(rows: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the features that tell something of the label, so that a fit cannot learn texts by their rare words.
+
+    A feature stays if at least ``LEAST_TEXTS`` texts have it and their mean label, weighted by its values, lies over
+    ``LINK`` standard errors from that of all texts (fewer where the texts are too few for any feature to get there).
+    """
+    found, values, splits = rows
+    if not len(labels):
+        return rows
+    text = np.repeat(np.arange(len(labels)), np.diff(splits))
+    apart = labels - labels.mean()
+    texts = np.bincount(found, minlength=2 * DIMS)
+    spread = np.bincount(found, values.astype(np.float64) ** 2, 2 * DIMS) * apart.var()
+    errors = np.abs(np.bincount(found, values * apart[text], 2 * DIMS)) / np.sqrt(np.maximum(spread, 1e-12))
+    stays = ((texts >= LEAST_TEXTS) & (errors > min(LINK, len(labels) ** 0.5 / 4)))[found]
+    return found[stays], values[stays], np.append(0, np.cumsum(stays))[splits]
 
 
 def fit(rows: tuple[np.ndarray, np.ndarray, np.ndarray], columns: int, slope: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        steps: int = 1024, batch: int = 128, rate: float = 0.3, seed: int = 7) -> np.ndarray:
-    """Fit ``DIMS`` x ``columns`` weights by AdaGrad over mini-batches.
+        steps: int = 1024, batch: int = 128, rate: float = 0.3, seed: int = 7, dims: int = DIMS,
+        calm: float = 1e-6) -> np.ndarray:
+    """Fit ``dims`` x ``columns`` weights by AdaGrad over mini-batches.
 
     ``slope(picked, scores)`` returns the loss's derivative by the scores of the picked
-    rows, and may fit parameters of its own on the way.
+    rows, and may fit parameters of its own on the way. A larger ``calm`` makes the first steps smaller.
     """
-    found, counts, splits = rows
-    weights = np.zeros((DIMS, columns))
-    seen = np.full((DIMS, columns), 1e-6)
-    size = np.sqrt(np.maximum(np.add.reduceat(np.append(counts, 0), splits[:-1]) * (np.diff(splits) > 0), 1)) if len(splits) > 1 else np.zeros(0)
+    found, values, splits = rows
+    weights = np.zeros((dims, columns))
+    seen = np.full((dims, columns), calm)
     draw = np.random.default_rng(seed)
     order = np.zeros(0, np.int64)
     for _ in range(steps if len(splits) > 1 else 0):
@@ -94,7 +143,7 @@ def fit(rows: tuple[np.ndarray, np.ndarray, np.ndarray], columns: int, slope: Ca
         row = np.repeat(np.arange(len(picked)), n)
         where = np.repeat(splits[picked] - np.cumsum(n) + n, n) + np.arange(n.sum())
         used, place = np.unique(found[where], return_inverse=True)
-        value = counts[where] / size[picked][row]
+        value = values[where]
         out = np.stack([np.bincount(row, value * weights[used[place], k], len(picked)) for k in range(columns)], axis=1)
         down = slope(picked, out) / len(picked)
         for k in range(columns):

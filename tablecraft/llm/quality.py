@@ -38,7 +38,8 @@ class GradeModel:
         """P(grade > k) for each text (rows) and threshold k (columns)."""
         out = np.empty((len(column), len(self.thresholds)))
         for at, end, words in word_parts(column):
-            out[at:end] = _sigmoid(linear.scores(self.weights, *linear.features(words)) - self.thresholds)
+            score = linear.scores(self.weights, *linear.features(words)) + linear.start_scores(self.weights, words)[:, None]
+            out[at:end] = _sigmoid(score - self.thresholds)
         return out
 
 
@@ -48,7 +49,7 @@ def fit_grades(labelled: DataFrame, text_col: str, grade_col: str, grades: int =
     Without rated texts every grade is as likely as the thresholds' start says,
     which keeps all documents.
     """
-    rows, rated = linear.labelled_features(labelled.filter(F.col(grade_col).isNotNull()), text_col, grade_col)
+    rows, rated = linear.labelled_features(labelled.filter(F.col(grade_col).isNotNull()), text_col, grade_col, starts=True)
     if len(rated) and not (0 <= rated.min() and rated.max() < grades):
         raise ValueError(f"grades must be 0 to {grades - 1}")
     thresholds = np.arange(1 - grades, 0, dtype=float)
@@ -64,7 +65,7 @@ def fit_grades(labelled: DataFrame, text_col: str, grade_col: str, grades: int =
         thresholds.sort()
         return (1 - high - low)[:, None]
 
-    return GradeModel(linear.fit(rows, 1, slope, rate=0.5), thresholds)
+    return GradeModel(linear.fit(linear.linked(rows, rated), 1, slope, dims=2 * linear.DIMS, calm=1e-3), thresholds)
 
 
 def with_grades(docs: DataFrame, model: GradeModel, text_col: str, expected: str, top: str) -> DataFrame:
