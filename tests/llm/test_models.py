@@ -40,6 +40,19 @@ def test_grades_on_held_out_documents(spark):
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_one_abusive_word_in_a_long_text_is_found_in_new_forms(spark):
+    """The abusive stem is made up for the test; most of its endings occur in one text only."""
+    draw = np.random.default_rng(4)
+    name = lambda: "".join(draw.choice(list("abdeilmnorst"), 7))
+    rows = [(i, " ".join([text(draw, n=100), *(name() for _ in range(100)), *["zugrak" + name()] * (i % 4 == 0), text(draw, n=100)]), 1, int(i % 4 == 0))
+            for i in range(600)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2], r[3]) for r in rows if r[0] < 400], "doc_id long, quality int, toxic int")
+    found = {r.doc_id for r in quality.keep_good_documents(docs, labels).collect() if r.doc_id >= 400}
+    clean = {i for i in range(400, 600) if i % 4}
+    assert len(found & clean) >= 0.97 * len(clean) and len(found - clean) <= 2
+
+
 def test_rates_bring_domains_to_their_targets(spark):
     draw = np.random.default_rng(1)
     rows = [(i, text(draw, "fr" if i % 5 == 0 else "en", 50 + i % 40), "fr" if i % 5 == 0 else "en") for i in range(300)]
