@@ -1,16 +1,21 @@
-"""Benchmark decontamination by latent semantic retrieval.
-
-Documents are read as passages of ``2 * CELL_WORDS`` words, each overlapping the next by
-half. TF-IDF weights over the benchmark's words, from counts over all documents, are reduced
-to ``RANK`` dimensions by a distributed randomised SVD. An item whose latent vector is
-near a passage's is a candidate. Two checks decide: how much of the item, in order, the
-passage and its surroundings hold (longest common subsequence of words), and for
-paraphrases whether the item's answer, its last sentence, is there in full.
+"""Benchmark decontamination by in-order word matches.
+
+An item is looked for in stretches of ``STRETCH_CELLS * CELL_WORDS`` words, each starting
+``CELL_WORDS`` after the last. Two checks decide: how much of the item, in order, the stretch
+holds (longest common subsequence of words), and for paraphrases whether the item's answer,
+its last sentence, is there in full.
+
+Only stretches that can pass are checked. One that holds a given share of an item lacks at most the rest of its
+words, so among any ``rest + PROBES_MET`` of them at least ``PROBES_MET`` are there. The words that are
+rarest in the documents are looked up, which skips the most stretches and none that would match,
+whichever words a paraphrase changes.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,20 +27,20 @@ from tablecraft.llm.frames import CHUNKS, added, chunks_of, table
 from tablecraft.llm.words import Words, word_parts
 from tablecraft.session import ship_package
 
-CELL_WORDS = 24
-RANK = 96
-#: Least cosine of item and passage, and least length of the passage's projection on the item (1: the item's own).
-NEAR, HELD = 0.25, 0.4
-#: An item is retrieved by so many of its rarest words; the common rest would only slow the search.
-RARE_WORDS = 10
+CELL_WORDS, STRETCH_CELLS = 24, 4
+#: So many of the words that an item is looked up by must be in a stretch. More of them leave fewer stretches to check
+#: but take more common words; the matches are the same.
+PROBES_MET = 3
 #: Shares of an item's words, in order, that count as a copy, and as a paraphrase if the answer is there.
 COPY, PARAPHRASE = 0.8, 0.6
-#: Longer items are matched in parts of at most this many words, so each part fits a passage.
+#: Longer items are matched in parts of at most this many words, so each part fits a stretch.
 PART_WORDS = 2 * CELL_WORDS
 #: Items with fewer words say too little to be found in other texts.
 LEAST_WORDS = 8
 #: Items that are searched for at once; a larger benchmark takes one pass over the documents for each so many.
 ITEMS_AT_ONCE = 20_000
+#: Items whose words are looked up in one step, which bounds a task's memory.
+ITEMS_A_STEP = 1000
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -43,18 +48,31 @@ def _starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
 
 
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+@dataclass
+class Probes:
+    """The words that some items are looked up by: term t has the entries ``splits[t]`` to ``splits[t + 1]``."""
+
+    splits: np.ndarray
+    items: np.ndarray
+    times: np.ndarray  # how often the item has the term among its probes
+
+
 @dataclass
 class Items:
-    """Benchmark items as terms (numbers of their distinct words) and, once fitted, latent vectors."""
+    """Benchmark items as terms (numbers of their distinct words) and, once fitted, weights and probes."""
 
     ids: list[int] = field(default_factory=list)
     vocabulary: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     terms: list[list[int]] = field(default_factory=list)
     answers: list[list[int]] = field(default_factory=list)
     weights: np.ndarray | None = None
-    basis: np.ndarray | None = None
-    vectors: np.ndarray | None = None
-    lengths: np.ndarray | None = None
+    met: np.ndarray | None = None
+    probes: list[Probes] = field(default_factory=list)
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Items:
@@ -77,87 +95,61 @@ class Items:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary))
 
-    def cells(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For each word to retrieve by its term and its cell; all terms; the splits of rows into cells."""
-        counts = np.diff(words.splits)
-        cells = -(-counts // CELL_WORDS)
-        splits = np.concatenate([[0], np.cumsum(cells)])
-        at = np.arange(len(words.hashes)) - np.repeat(words.splits[:-1], counts)
-        terms = self.number(words.hashes)
-        known = np.flatnonzero((terms < len(self.vocabulary)) if self.weights is None else np.append(self.weights, 0)[terms] > 0)
-        return terms[known], (np.repeat(splits[:-1], counts) + at // CELL_WORDS)[known], terms, splits
-
-    def spread(self, terms: np.ndarray, cells: np.ndarray, start: np.ndarray, into: np.ndarray) -> None:
-        """Add A'A ``start`` to ``into``, A being the cells' weights scaled to unit length."""
-        if not len(terms):
-            return
-        first, weight = _starts(cells), self.weights[terms][:, None]
-        near = np.add.reduceat(start[terms] * weight, first, axis=0) / np.maximum(np.add.reduceat(weight ** 2, first), 1e-9)
-        row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(cells))))
-        order = np.argsort(terms, kind="stable")
-        runs = _starts(terms[order])
-        into[terms[order][runs]] += np.add.reduceat(near[row[order]] * weight[order], runs, axis=0)
-
-
-class _CellCounts:
-    """In how many cells each term is; the last entry counts all cells."""
-
-    def __init__(self, terms: int):
-        self.shape = (terms + 1, 1)
-
-    def __call__(self, items: Items, words: Words, total: np.ndarray) -> None:
-        terms, cells, _, splits = items.cells(words)
-        size = self.shape[0] - 1
-        total[:size, 0] += np.bincount(np.unique(cells * size + terms) % size, minlength=size)
-        total[size, 0] += splits[-1]
-
-
-class _Projection:
-    """A'A times random directions, for all cells."""
-
-    def __init__(self, terms: int, start: np.ndarray):
-        self.shape, self.start = (terms, RANK), start
-
-    def __call__(self, items: Items, words: Words, total: np.ndarray) -> None:
-        terms, cells, _, _ = items.cells(words)
-        items.spread(terms, cells, self.start, total)
-
-
-def _summed(texts: DataFrame, items, summarise) -> np.ndarray:
-    """Add up what ``summarise(items, words, total)`` finds in all texts."""
-    kind = np.float32 if summarise.shape[1] > 1 else np.float64
+    def least(self, k: int) -> int:
+        """The fewest words of item ``k`` that a match holds."""
+        return math.ceil(PARAPHRASE * len(self.terms[k]) - 1e-9)
+
+    def fit(self, counts: np.ndarray, total: float) -> None:
+        """Choose each item's probes by how many of all ``total`` cells have each term."""
+        self.weights = np.log((total + 2) / (counts + 1))
+        size, entries = len(self.vocabulary), []
+        self.met = np.array([min(PROBES_MET, self.least(k)) for k in range(len(self.ids))])
+        for k, terms in enumerate(self.terms):
+            rarest = sorted(terms, key=lambda t: (counts[t], t))[:len(terms) - self.least(k) + int(self.met[k])]
+            entries += [(k // ITEMS_A_STEP, term, k, times) for term, times in Counter(rarest).items()]
+        step, term, item, times = np.array(sorted(entries), np.int64).T
+        for n in range(step[-1] + 1):
+            mine = step == n
+            self.probes.append(Probes(np.searchsorted(term[mine], np.arange(size + 2)), item[mine], times[mine]))
+
+    def cosine(self, item: list[int], stretch: list[int]) -> float:
+        """Cosine of the weighted word counts of an item and of a stretch, over the benchmark's words."""
+        a, b = Counter(item), Counter(t for t in stretch if t < len(self.vocabulary))
+        squares = lambda x, y: sum(n * y[t] * float(self.weights[t]) ** 2 for t, n in x.items())
+        return squares(a, b) / max(math.sqrt(squares(a, a) * squares(b, b)), 1e-9)
+
+
+def _cells(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each word, and the splits of rows into cells."""
+    counts = np.diff(words.splits)
+    splits = np.concatenate([[0], np.cumsum(-(-counts // CELL_WORDS))])
+    at = np.arange(len(words.hashes)) - np.repeat(words.splits[:-1], counts)
+    return np.repeat(splits[:-1], counts) + at // CELL_WORDS, splits
+
+
+def _cell_counts(texts: DataFrame, items) -> np.ndarray:
+    """In how many cells of all texts each term is; the last entry counts all cells."""
+    size = len(items.value.vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(summarise.shape, kind)
+        total = np.zeros(size + 1)
         for batch in batches:
             for _, _, words in word_parts(batch.column(0)):
-                summarise(items.value, words, total)
+                terms, (cells, splits) = items.value.number(words.hashes), _cells(words)
+                known = terms < size
+                total[:size] += np.bincount(np.unique(cells[known] * size + terms[known]) % size, minlength=size)
+                total[size] += splits[-1]
         yield from chunks_of(total)
 
-    return added(texts.mapInArrow(run, CHUNKS), summarise.shape, kind)
+    return added(texts.mapInArrow(run, CHUNKS), (size + 1,))
 
 
 def fit_items(texts: DataFrame, rows: list[tuple[int, str]]) -> Items:
-    """Terms, weights and latent vectors of some benchmark items, from two passes over all texts."""
+    """Terms, weights and probes of some benchmark items, from one pass over all texts."""
     items = Items.of(rows)
-    if not items.ids:
-        return items
-    spark, size = texts.sparkSession, len(items.vocabulary)
-    counts = _summed(texts, spark.sparkContext.broadcast(items), _CellCounts(size))[:, 0]
-    # The cube sets an item's rare words far above the common ones that it shares with every passage.
-    weights = (np.log((counts[size] + 2) / (counts[:size] + 1)) ** 3 + 1e-3).astype(np.float32)
-    rare = np.unique(np.concatenate([sorted(set(terms), key=lambda t: (-weights[t], t))[:RARE_WORDS] for terms in items.terms]))
-    items.weights = np.zeros(size, np.float32)
-    items.weights[rare] = weights[rare]
-    start = np.random.default_rng(5).standard_normal((size, RANK)).astype(np.float32)
-    start[items.weights == 0] = 0
-    total = _summed(texts, spark.sparkContext.broadcast(items), _Projection(size, start))
-    terms, numbers = np.concatenate(items.terms).astype(np.int64), np.repeat(np.arange(len(items.ids)), [*map(len, items.terms)])
-    items.spread(terms, numbers, start, total)  # common terms have no weight and add nothing
-    items.basis = (np.linalg.qr(total)[0] * items.weights[:, None]).astype(np.float32)
-    vectors = np.add.reduceat(items.basis[terms], _starts(numbers), axis=0)
-    items.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-    items.vectors = vectors / items.lengths[:, None]
+    if items.ids:
+        counts = _cell_counts(texts, texts.sparkSession.sparkContext.broadcast(items))
+        items.fit(counts[:-1], counts[-1])
     return items
 
 
@@ -175,43 +167,51 @@ def common_words(item: list[int], passage: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _candidates(items: Items, terms: np.ndarray, cells: np.ndarray, splits: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First cell and item of every stretch with enough of the item's probes, in order of the cells for each step of items."""
+    size = len(items.vocabulary) + 1
+    last = np.repeat(np.maximum(splits[1:] - STRETCH_CELLS, splits[:-1]), np.diff(splits))
+    begin = np.repeat(splits[:-1], np.diff(splits))
+    for probes in items.probes:
+        entries = np.diff(probes.splits)
+        used = entries[terms] > 0
+        cell, term = np.divmod(np.unique(cells[used] * size + terms[used]), size)
+        entry = _spread(probes.splits[term], entries[term])
+        cell = np.repeat(cell, entries[term])
+        first = np.maximum(cell - STRETCH_CELLS + 1, begin[cell])
+        several = np.minimum(cell, last[cell]) - first + 1
+        keys = _spread(first, several) * len(items.ids) + np.repeat(probes.items[entry], several)
+        order = np.argsort(keys, kind="stable")
+        runs = _starts(keys[order])
+        if len(runs):
+            met = np.add.reduceat(np.repeat(probes.times[entry], several)[order], runs)
+            first, item = np.divmod(keys[order][runs], len(items.ids))
+            enough = met >= items.met[item]
+            yield from zip(first[enough].tolist(), item[enough].tolist())
+
+
 def matches(items: Items, words: Words) -> Iterator[tuple[int, int, float, float, bool]]:
     """Row, item id, cosine, share of the item and answer found, for each row and item that match."""
-    terms, cells, everything, splits = items.cells(words)
-    if not len(terms):
-        return
-    passages = np.zeros((splits[-1], items.basis.shape[1]), np.float32)
-    first = _starts(cells)
-    passages[cells[first]] = np.add.reduceat(items.basis[terms], first, axis=0)
-    inner = np.ones(len(passages), bool)
-    inner[splits[1:][np.diff(splits) > 0] - 1] = False  # the last cell of a row is a passage by itself
-    passages[:-1] += np.where(inner[:-1, None], passages[1:], 0)
-    size = np.maximum(np.linalg.norm(passages, axis=1), 1e-9)
+    terms, (cells, splits) = items.number(words.hashes), _cells(words)
     found: dict[tuple[int, int], tuple[float, float, bool]] = {}
-    filled = np.flatnonzero(size >= HELD * items.lengths.min())  # shorter ones can't reach any item
-    for part in np.split(filled, range(4096, len(filled), 4096)):
-        shadow = passages[part] @ items.vectors.T
-        near = (shadow >= NEAR * size[part, None]) & (shadow >= HELD * items.lengths)
-        last = None
-        for i, k in np.argwhere(near).tolist():
-            if i != last:
-                cell, last = int(part[i]), i
-                row = int(np.searchsorted(splits, cell, "right")) - 1
-                at = words.splits[row] + (cell - splits[row]) * CELL_WORDS
-                around = everything[max(at - CELL_WORDS, words.splits[row]):min(at + 3 * CELL_WORDS, words.splits[row + 1])].tolist()
-                present = set(around)
-            item = items.terms[k]
-            if sum(map(present.__contains__, item)) < PARAPHRASE * len(item):
-                continue
-            share = common_words(item, around) / len(item)
-            if share < PARAPHRASE:
-                continue
-            cosine = float(shadow[i, k] / size[cell])
-            answer = items.answers[k]
-            answered = bool(answer) and common_words(answer, around) == len(answer)
-            if share >= COPY or answered:
-                key = (row, items.ids[k])
-                found[key] = max(found.get(key, (0.0, 0.0, False)), (share, cosine, answered))
+    last = None
+    for cell, k in _candidates(items, terms, cells, splits):
+        if cell != last:
+            last, row = cell, int(np.searchsorted(splits, cell, "right")) - 1
+            at = words.splits[row] + (cell - splits[row]) * CELL_WORDS
+            around = terms[at:min(at + STRETCH_CELLS * CELL_WORDS, words.splits[row + 1])].tolist()
+            present = set(around)
+        item = items.terms[k]
+        if sum(map(present.__contains__, item)) < items.least(k):
+            continue
+        held = common_words(item, around)
+        if held < items.least(k):
+            continue
+        share, answer = held / len(item), items.answers[k]
+        answered = bool(answer) and common_words(answer, around) == len(answer)
+        if share >= COPY or answered:
+            key = (row, items.ids[k])
+            found[key] = max(found.get(key, (0.0, 0.0, False)), (share, items.cosine(item, around), answered))
     for (row, item), (share, cosine, answered) in found.items():
         yield row, item, cosine, share, answered
 

@@ -118,6 +118,20 @@ def test_benchmark_copies_and_paraphrases_are_found(spark):
     assert decontaminate.drop_contaminated(docs.limit(0), items).count() == 0
 
 
+def test_paraphrases_with_other_rare_words_are_found(spark):
+    """Items and paraphrases are made up for the test: names and numbers change, common words and the answer stay."""
+    draw = np.random.default_rng(7)
+    some = lambda n: [f"common{i}" for i in draw.integers(150, size=n)]
+    rare = lambda: [f"name{i}" for i in draw.integers(10 ** 9, size=12)]
+    item = lambda frame, names: " ".join(w for i, w in enumerate(frame) for w in ([w, names[i // 2]] if i % 2 else [w])) + ". "
+    frames, answers = [some(24) for _ in range(20)], [" ".join(some(4)) + "." for _ in range(20)]
+    items = [(i, item(f, rare()) + a) for i, (f, a) in enumerate(zip(frames, answers))]
+    docs = [(i, " ".join(some(60)) + " " + item(f, rare()) + a + " " + " ".join(some(60))) for i, (f, a) in enumerate(zip(frames, answers))]
+    docs = spark.createDataFrame(docs + [(i, " ".join(some(200))) for i in range(100, 200)], "doc_id long, text string")
+    found = decontaminate.with_matches(docs, spark.createDataFrame(items, "item_id long, text string"), "text", "found")
+    assert {(r.doc_id, m.item_id) for r in found.collect() for m in r.found} == {(i, i) for i in range(20)}
+
+
 def test_attention_gradient_and_probabilities():
     draw = np.random.default_rng(5)
     flat = attention.start(np.full(attention.LEAVES, 1 / attention.LEAVES)).astype(float)
