@@ -1,9 +1,10 @@
 """Benchmark decontamination by in-order word matches.
 
-An item is looked for in stretches of ``STRETCH_CELLS * CELL_WORDS`` words, each starting
-``CELL_WORDS`` after the last. Two checks decide: how much of the item, in order, the stretch
+An item is looked for in stretches of at least ``STRETCH_CELLS * CELL_WORDS`` words, more for longer items, each
+starting ``CELL_WORDS`` after the last. Two checks decide: how much of the item, in order, the stretch
 holds (longest common subsequence of words), and for paraphrases whether the item's answer,
-its last sentence, is there in full.
+its last sentence, is there in full. Of items over ``PART_WORDS`` words, a part that is copied counts too.
+Items under ``LEAST_WORDS`` words must be there word by word, with nothing between.
 
 Only stretches that can pass are checked. One that holds a given share of an item lacks at most the rest of its
 words, so among any ``rest + PROBES_MET`` of them at least ``PROBES_MET`` are there. The words that are
@@ -33,9 +34,9 @@ CELL_WORDS, STRETCH_CELLS = 24, 4
 PROBES_MET = 3
 #: Shares of an item's words, in order, that count as a copy, and as a paraphrase if the answer is there.
 COPY, PARAPHRASE = 0.8, 0.6
-#: Longer items are matched in parts of at most this many words, so each part fits a stretch.
+#: Longer items are matched as a whole, and also in equal parts of at most this many words.
 PART_WORDS = 2 * CELL_WORDS
-#: Items with fewer words say too little to be found in other texts.
+#: Items with fewer words are matched exactly: with a word changed they say something else.
 LEAST_WORDS = 8
 #: Items that are searched for at once; a larger benchmark takes one pass over the documents for each so many.
 ITEMS_AT_ONCE = 20_000
@@ -72,6 +73,7 @@ class Items:
     answers: list[list[int]] = field(default_factory=list)
     weights: np.ndarray | None = None
     met: np.ndarray | None = None
+    reach: np.ndarray | None = None  # cells in a stretch
     probes: list[Probes] = field(default_factory=list)
 
     @classmethod
@@ -83,11 +85,12 @@ class Items:
         last = hashes([[s for s in re.split(r"(?<=[.?!])\s+|\n", text) if s.strip()][-1] if text.strip() else "" for text in (t.lower() for _, t in rows)])
         items = cls(vocabulary=np.unique(np.concatenate(whole)))
         for (item, _), found, answer in zip(rows, whole, last):
-            if len(found) >= LEAST_WORDS:
-                for part in np.array_split(found, -(-len(found) // PART_WORDS)):
+            if len(found):
+                parts = np.array_split(found, -(-len(found) // PART_WORDS)) if len(found) > PART_WORDS else []
+                for words, end in [(found, answer), *((part, answer[:0]) for part in parts)]:
                     items.ids.append(item)
-                    items.terms.append(items.number(part).tolist())
-                    items.answers.append(items.number(answer).tolist() if len(found) <= PART_WORDS else [])
+                    items.terms.append(items.number(words).tolist())
+                    items.answers.append(items.number(end).tolist())
         return items
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
@@ -97,12 +100,16 @@ class Items:
 
     def least(self, k: int) -> int:
         """The fewest words of item ``k`` that a match holds."""
-        return math.ceil(PARAPHRASE * len(self.terms[k]) - 1e-9)
+        size = len(self.terms[k])
+        if size < LEAST_WORDS:
+            return size
+        return math.ceil((PARAPHRASE if self.answers[k] else COPY) * size - 1e-9)
 
     def fit(self, counts: np.ndarray, total: float) -> None:
         """Choose each item's probes by how many of all ``total`` cells have each term."""
         self.weights = np.log((total + 2) / (counts + 1))
         size, entries = len(self.vocabulary), []
+        self.reach = np.array([max(STRETCH_CELLS, -(-len(terms) // CELL_WORDS) + 2) for terms in self.terms])
         self.met = np.array([min(PROBES_MET, self.least(k)) for k in range(len(self.ids))])
         for k, terms in enumerate(self.terms):
             rarest = sorted(terms, key=lambda t: (counts[t], t))[:len(terms) - self.least(k) + int(self.met[k])]
@@ -167,19 +174,23 @@ def common_words(item: list[int], passage: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def in_a_row(item: list[int], passage: list[int]) -> bool:
+    """Whether the passage has the whole item with nothing between its words."""
+    return any(passage[at:at + len(item)] == item for at in range(len(passage) - len(item) + 1))
+
+
 def _candidates(items: Items, terms: np.ndarray, cells: np.ndarray, splits: np.ndarray) -> Iterator[tuple[int, int]]:
     """First cell and item of every stretch with enough of the item's probes, in order of the cells for each step of items."""
     size = len(items.vocabulary) + 1
-    last = np.repeat(np.maximum(splits[1:] - STRETCH_CELLS, splits[:-1]), np.diff(splits))
-    begin = np.repeat(splits[:-1], np.diff(splits))
+    begin, end = (np.repeat(edge, np.diff(splits)) for edge in (splits[:-1], splits[1:]))
     for probes in items.probes:
         entries = np.diff(probes.splits)
         used = entries[terms] > 0
         cell, term = np.divmod(np.unique(cells[used] * size + terms[used]), size)
         entry = _spread(probes.splits[term], entries[term])
-        cell = np.repeat(cell, entries[term])
-        first = np.maximum(cell - STRETCH_CELLS + 1, begin[cell])
-        several = np.minimum(cell, last[cell]) - first + 1
+        cell, reach = np.repeat(cell, entries[term]), items.reach[probes.items[entry]]
+        first = np.maximum(cell - reach + 1, begin[cell])
+        several = np.minimum(cell, np.maximum(end[cell] - reach, begin[cell])) - first + 1
         keys = _spread(first, several) * len(items.ids) + np.repeat(probes.items[entry], several)
         order = np.argsort(keys, kind="stable")
         runs = _starts(keys[order])
@@ -196,16 +207,16 @@ def matches(items: Items, words: Words) -> Iterator[tuple[int, int, float, float
     found: dict[tuple[int, int], tuple[float, float, bool]] = {}
     last = None
     for cell, k in _candidates(items, terms, cells, splits):
-        if cell != last:
-            last, row = cell, int(np.searchsorted(splits, cell, "right")) - 1
+        if (cell, items.reach[k]) != last:
+            last, row = (cell, items.reach[k]), int(np.searchsorted(splits, cell, "right")) - 1
             at = words.splits[row] + (cell - splits[row]) * CELL_WORDS
-            around = terms[at:min(at + STRETCH_CELLS * CELL_WORDS, words.splits[row + 1])].tolist()
+            around = terms[at:min(at + items.reach[k] * CELL_WORDS, words.splits[row + 1])].tolist()
             present = set(around)
         item = items.terms[k]
         if sum(map(present.__contains__, item)) < items.least(k):
             continue
         held = common_words(item, around)
-        if held < items.least(k):
+        if held < items.least(k) or len(item) < LEAST_WORDS and not in_a_row(item, around):
             continue
         share, answer = held / len(item), items.answers[k]
         answered = bool(answer) and common_words(answer, around) == len(answer)
@@ -248,7 +259,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text_col: str, name: str
 
     Elements have item_id, cosine, overlap (share of the item's words found in order) and
     answered. A text without words (NULL, empty, blank) matches nothing; so do items
-    without id or text, or of fewer than ``LEAST_WORDS`` words. Rows are all kept.
+    without id or words. Rows are all kept.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -132,6 +132,21 @@ def test_paraphrases_with_other_rare_words_are_found(spark):
     assert {(r.doc_id, m.item_id) for r in found.collect() for m in r.found} == {(i, i) for i in range(20)}
 
 
+def test_long_and_short_items_are_found(spark):
+    """Items and texts are made up for the test."""
+    draw = np.random.default_rng(8)
+    some = lambda n, tag="w": [f"{tag}{i}" for i in draw.integers(900, size=n)]
+    put = lambda words: " ".join(some(70, "d") + words + some(70, "d"))
+    items = {k: some(n) + ["."] + some(4) for k, n in enumerate((50, 90, 300))} | {3: "who found radium ?".split(), 4: ["zymurgy"]}
+    changed = lambda words: ["other" if i % 10 in (2, 5, 8) and i < len(words) - 5 else w for i, w in enumerate(words)]
+    texts = {k: put(changed(w) if k < 3 else w) for k, w in items.items()}
+    texts |= {10: put(changed(items[0])[:-2]), 11: put("who then found radium ?".split()), 12: put("radium found who ?".split())}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = decontaminate.with_matches(docs, benchmark, "text", "found").collect()
+    assert {(r.doc_id, m.item_id) for r in found for m in r.found} == {(k, k) for k in items}
+
+
 def test_attention_gradient_and_probabilities():
     draw = np.random.default_rng(5)
     flat = attention.start(np.full(attention.LEAVES, 1 / attention.LEAVES)).astype(float)
