@@ -185,6 +185,19 @@ def test_scores_of_held_out_texts(spark, monkeypatch):
     assert attention_lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_the_language_model_gets_every_window_once(spark):
+    """The text is made up for the test; it is 24 MB long."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], attention_lm.VOCABULARY)
+    with open(vocabulary, "rb") as file:
+        subwords = spark.sparkContext.broadcast(attention_lm.Subwords(file.read()))
+    texts = spark.range(6).select(F.encode(F.repeat(F.lit("the sea and a boat "), 210_000), "utf-8").alias("text"))
+    read = attention_lm._read(texts, subwords)
+    tokens = 6 * (210_000 * 5 + 1)
+    assert read.filter("kind = 1").agg(F.sum("n")).first()[0] == tokens
+    step = attention.WINDOW - attention.OVERLAP
+    assert read.filter("kind = 2").count() == 6 * (1 + -(-(tokens // 6 - attention.WINDOW) // step))
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
     tables = os.path.join(data_root, "odd")
