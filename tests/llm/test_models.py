@@ -198,6 +198,19 @@ def test_the_language_model_gets_every_window_once(spark):
     assert read.filter("kind = 2").count() == 6 * (1 + -(-(tokens // 6 - attention.WINDOW) // step))
 
 
+def test_every_trained_subword_has_its_own_leaf(spark):
+    """The words are made up for the test."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], attention_lm.VOCABULARY)
+    draw = np.random.default_rng(9)
+    rows = [(" ".join("".join(draw.choice(list("abcdeghiklmnoprstuvwy"), 6)) for _ in range(300)).encode(),) for _ in range(60)]
+    scorer, _ = attention_lm.fit_scorer(spark.createDataFrame(rows, "text binary"), vocabulary)
+    (_, _, words), = word_parts(pa.array([r[0] for r in rows]))
+    seen = np.unique(scorer.subwords.of(words)[0])
+    assert len(seen) > attention.LEAVES
+    assert scorer.leaves[seen].min() > 0 and len(np.unique(scorer.leaves[seen])) == len(seen)
+    assert np.isfinite(scorer.score(words)).all()
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
     tables = os.path.join(data_root, "odd")
