@@ -45,6 +45,9 @@ CONTAINER_TAGS = frozenset("body main article section div table tbody tr td cent
 CLOSING = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "table tr"),
            "th": ("td th", "table tr")}
 
+#: The share of a page's unlinked text that its article's container holds at least.
+NEARLY_ALL = 0.95
+
 _TOKEN = re.compile(
     r"<!--(?:>|->|.*?(?:--!?>|\Z))"
     r"|<(?P<raw>script|style|textarea|title|noscript|iframe|template)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -122,31 +125,33 @@ def blocks_of(page: str) -> list[tuple[str, str, int, bool]]:
 
 
 def best_path(blocks: list[tuple[str, str, int, bool]]) -> str | None:
-    """The container that holds the page's article; None without text.
+    """The container that holds the page's article, "" for the whole page; None without unlinked text.
 
     An ``article`` or ``main`` with a third of the unlinked text is taken
-    (the one with most text, the innermost of equals). Otherwise it is the innermost container with three fifths of the
-    text, or its parent if that adds the headline and little else.
+    (the one with most text, the innermost of equals). Otherwise the search goes inwards from the whole page as long as
+    one container holds nearly all unlinked text and the headline, and there is no text beside it in the same element.
     """
     held: dict[str, int] = defaultdict(int)
     headline: dict[str, bool] = defaultdict(bool)
+    own = {path for path, text, linked, _ in blocks if 2 * linked < len(text)}
     for path, text, linked, heading in blocks:
-        parts = path.split(">")
-        for i in range(len(parts)):
-            prefix = ">".join(parts[:i + 1])
+        parts = path.split(">") if path else []
+        for i in range(len(parts) + 1):
+            prefix = ">".join(parts[:i])
             held[prefix] += len(text) - linked
             headline[prefix] |= heading
-    if not held:
+    total = held[""]
+    if not total:
         return None
-    total = max(held.values())
     depth = lambda p: p.count(">")
     named = [p for p, n in held.items() if re.match(r"(article|main)\b", p.rsplit(">", 1)[-1]) and 3 * n >= total]
     if named:
         return max(named, key=lambda p: ("article" in p.rsplit(">", 1)[-1], held[p], depth(p), p))
-    best = max((p for p, n in held.items() if 5 * n >= 3 * total), key=lambda p: (depth(p), held[p], p))
-    parent = best.rpartition(">")[0]
-    if parent and headline[parent] and not headline[best] and 5 * (held[parent] - held[best]) <= held[parent]:
-        return parent
+    best = ""
+    for path in sorted((p for p, n in held.items() if p and NEARLY_ALL * total <= n), key=len):
+        if best in own or headline[best] and not headline[path]:
+            break
+        best = path
     return best
 
 
@@ -154,7 +159,7 @@ def text_at(blocks: list[tuple[str, str, int, bool]], path: str | None) -> str:
     """The blocks in containers at ``path``, one a line; from the page's own best path if there are none."""
     for chosen in (path, best_path(blocks)):
         if chosen is not None:
-            found = [text for where, text, _, _ in blocks if where == chosen or where.startswith(chosen + ">")]
+            found = [text for where, text, _, _ in blocks if chosen in ("", where) or where.startswith(chosen + ">")]
             if found:
                 return "\n".join(found)
     return "\n".join(text for _, text, _, _ in blocks)

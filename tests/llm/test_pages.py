@@ -34,6 +34,15 @@ def test_pages_of_a_host_agree_on_the_container(spark):
     assert texts(spark, rows)[-1] == "Head\nShort news."
 
 
+def test_a_long_part_does_not_stand_for_the_article(spark):
+    part = "Words that somebody else said at length. " * 9
+    inner = ["<blockquote><p>%s</p></blockquote>", "<table><tr><td>%s</td></tr></table>", "<section><p>%s</p></section>", "<div><p>%s</p></div>"]
+    pages = ["<body><div class='post'><h1>Head</h1><p>%s</p>%s<p>The end.</p></div></body>" % ("A story. " * 20, x % part) for x in inner]
+    pages.append("<div class='a'><p>%s</p></div><div class='b'><p>%s</p></div>" % ("A story. " * 20, part))
+    whole = ["Head", ("A story. " * 20).strip(), part.strip(), "The end."]
+    assert texts(spark, [("http://d%d.org/" % i, x) for i, x in enumerate(pages)]) == ["\n".join(whole)] * 4 + ["\n".join(whole[1:3])]
+
+
 def test_archives_keep_every_payload(spark, tmp_path):
     long = "x" * 2000
     inner = MAGIC + "WARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
