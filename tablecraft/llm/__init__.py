@@ -13,6 +13,9 @@ names in, a DataFrame out) and one job that applies it to a folder of tables:
 - ``chat_format``: training text and loss spans for conversations.
 - ``main_text``: the article text of web pages.
 - ``warc``: web archives, written with revisits and read back verified.
+- ``fill_in_middle``: texts rearranged for learning to fill in their middle.
+- ``vector_duplicates``: near-duplicate vectors, one representative a group.
+- ``vector_codes``: short codes for vectors from integer codebooks.
 
 ``words``, ``linear`` and ``frames`` hold what several of them share.
 """
