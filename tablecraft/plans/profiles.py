@@ -63,13 +63,18 @@ def embed_profiles(profiles: DataFrame, dim: int = DIM) -> DataFrame:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Request id, status (200 or 400), query and error, from each JSON body.
 
-    A body that is NULL, not a JSON object, lacks ``query`` or has a NULL or
-    empty query gets 400 with ``Missing query``; a blank but non-empty query
+    A body that is NULL, not a JSON object, lacks ``query`` or has a query that
+    is NULL, empty or no string gets 400 with ``Missing query``; a blank but non-empty query
     is accepted.
     """
-    parsed = F.from_json(F.col("body"), "struct<query: string>")
-    is_object = F.col("body").rlike(r"\A[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z")
-    query = F.when(is_object, parsed["query"])
+    body = F.col("body")
+    # The parser stops at the end of a value. Inside a list and inside an object, whatever follows
+    # the body would have to go on with "," or with two different brackets, so nothing does.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull() & F.try_variant_get(
+        listed, "$[1]", "variant").isNull()
+    value = F.try_variant_get(listed, "$[0].query", "variant")
+    query = F.when(alone & (F.schema_of_variant(value) == "STRING"), F.try_variant_get(listed, "$[0].query", "string"))
     ok = query.isNotNull() & (query != "")
     return requests.select(
         "request_id", F.when(ok, F.lit(200)).otherwise(F.lit(400)).alias("status"),
