@@ -408,7 +408,7 @@ SELECT DISTINCT * FROM viewers WHERE user_id IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)
 
 VIEWER_LABEL_SQL = """
 SELECT user_id, name || ' <' || email || '> [' || plan_type || ']' AS label,
-       name AS contact_name, email AS contact_email
+       struct_pack(name := name, email := email) AS contact, name AS contact_name, email AS contact_email
 FROM (SELECT DISTINCT * FROM viewers)
 """
 

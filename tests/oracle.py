@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["retail_events", "coin_snapshot_files", "council_lists", "area_prices", "area_volumes",
           "movies", "viewers", "watch_history", "movie_ratings", "customer_profiles",
@@ -33,6 +34,8 @@ def _norm(v, digits: int):
         return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 6}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
