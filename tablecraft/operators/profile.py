@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.session import checkpoint_root
+
 
 def _q(name: str) -> str:
     return f"`{name}`"
@@ -77,26 +79,46 @@ def describe_numeric(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return _unpivot_rows(df.agg(*aggs), cols, ["count", "mean", "stddev", "min", "max"])
 
 
+def order_statistics(df: DataFrame, cols: list[str], shares: list[float]) -> DataFrame:
+    """Exact interpolated quantiles: column, share, value (no row for a column without values).
+
+    Rows are counted per value first. The counts are sorted over all tasks, and running totals
+    give each value its positions; no task holds more than its own range of values. A quantile lies at
+    position ``share * (n - 1)``, between two order statistics if that is no whole number.
+    """
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(_q(c)).cast("double").alias("value")) for c in cols])))
+    counted = values.filter("value is not null").groupBy("column", "value").agg(F.count("*").alias("rows"))
+    checkpoint_root(df.sparkSession)
+    ranges = counted.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = ranges.groupBy("column", "part").agg(F.sum("rows").alias("rows"))  # one row a range and column
+    before = Window.partitionBy("column").orderBy("part")
+    offsets = totals.select("column", "part", (F.sum("rows").over(before) - F.col("rows")).alias("offset"),
+                            F.sum("rows").over(Window.partitionBy("column")).alias("n"))
+    upto = F.col("offset") + F.sum("rows").over(Window.partitionBy("column", "part").orderBy("value"))
+    placed = ranges.join(F.broadcast(offsets), ["column", "part"]).withColumn("end", upto)
+    wanted = F.explode(F.array(*map(F.lit, shares))).alias("share")
+    at = F.col("share") * (F.col("n") - 1)
+    near = placed.select("*", wanted).select("column", "share", "value", at.alias("at"), "end", (F.col("end") - F.col("rows")).alias("start"))
+    low, high = (F.max(F.when((F.col("start") <= p) & (p < F.col("end")), F.col("value"))) for p in (F.floor("at"), F.ceil("at")))
+    part = F.col("at") - F.floor("at")
+    return (near.filter((F.col("start") <= F.ceil("at")) & (F.floor("at") < F.col("end"))).groupBy("column", "share", "at")
+            .agg(low.alias("low"), high.alias("high"))
+            .select("column", "share", F.when(part == 0, F.col("low")).otherwise(F.col("low") * (1 - part) + F.col("high") * part).alias("value")))
+
+
 def describe_quartiles(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
     Quartiles interpolate between order statistics at position p*(n-1), as
-    pandas does (1, 2, 3, 4 gives q1 = 1.75). Exact percentiles need each
-    column's values sorted, so this is for columns that fit a task's
-    memory per group; use :func:`approx_quartiles` for very large tables.
+    pandas does (1, 2, 3, 4 gives q1 = 1.75). See :func:`approx_quartiles` for a
+    single pass without a sort.
     """
     cols = list(cols)
-    aggs = []
-    for c in cols:
-        x = F.col(_q(c)).cast("double")
-        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.percentile(x, F.lit(0.25)).alias(f"{c}__q1"),
-                 F.percentile(x, F.lit(0.5)).alias(f"{c}__median"),
-                 F.percentile(x, F.lit(0.75)).alias(f"{c}__q3"),
-                 F.max(x).alias(f"{c}__max")]
-    return _unpivot_rows(df.agg(*aggs), cols,
-                         ["count", "mean", "std", "min", "q1", "median", "q3", "max"])
+    places = {0.25: "q1", 0.5: "median", 0.75: "q3"}
+    quartiles = order_statistics(df, cols, list(places)).groupBy("column").agg(
+        *[F.max(F.when(F.col("share") == share, F.col("value"))).alias(name) for share, name in places.items()])
+    return describe_numeric(df, cols).join(quartiles, "column", "left").select(
+        "column", "count", "mean", F.col("stddev").alias("std"), "min", "q1", "median", "q3", "max")
 
 
 def approx_quartiles(df: DataFrame, cols: Iterable[str], accuracy: int = 10000) -> DataFrame:

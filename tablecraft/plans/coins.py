@@ -5,11 +5,10 @@ time (taken from the file name). A file is valid when its name ends in
 ``.json`` and its body is a JSON array; anything else is skipped and
 reported. Records keep their position in the file.
 
-Plan shape: a file is one row, so work inside a snapshot (first record per
-asset, top-n by market cap) runs on the array in place with higher-order
-functions and needs no shuffle. Work across snapshots (the latest record
-per asset) is one grouped ``max`` of a struct, a partial aggregate that a
-leading asset present in every snapshot cannot skew.
+Plan shape: records are exploded and parsed once each. The first record per
+asset in a file and the latest one over all files are grouped ``min`` and ``max``
+of a struct, partial aggregates that a leading asset present in every
+snapshot cannot skew.
 """
 
 from __future__ import annotations
@@ -17,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.operators.ordering import top_n_per_group
 from tablecraft.session import job_dir, read_table
-from tablecraft.sources.files import parse_json_array
+from tablecraft.sources.files import parse_json_array, with_json_elements
 from tablecraft.sources.sinks import write_csv, write_dated
 
 RECORD_SCHEMA = (
@@ -101,22 +101,6 @@ def all_records(snapshots: DataFrame) -> DataFrame:
             .withColumn("rec", F.from_json("record_json", RECORD_SCHEMA)))
 
 
-def with_unique_records(snapshots: DataFrame, name: str = "unique") -> DataFrame:
-    """Add, per file array, ``(position, rec)`` of each id's first record (NULL ids dropped).
-
-    A record is kept when no earlier element carries the same id, computed on
-    the array in place (no shuffle). The parsed records and their ids are
-    separate columns so each element's JSON is parsed once, not once per
-    comparison.
-    """
-    parsed = snapshots.withColumn("__parsed", F.transform("elements", lambda x: F.from_json(x, RECORD_SCHEMA)))
-    with_ids = parsed.withColumn("__ids", F.transform("__parsed", lambda r: r["id"]))
-    indexed = F.transform("__parsed", lambda r, i: F.struct(i.alias("position"), r.alias("rec")))
-    firsts = F.filter(indexed, lambda e: e["rec"]["id"].isNotNull() & ~F.exists(
-        F.slice(F.col("__ids"), F.lit(1), e["position"]), lambda y: y == e["rec"]["id"]))
-    return with_ids.withColumn(name, firsts).drop("__parsed", "__ids")
-
-
 def first_records(snapshots: DataFrame) -> DataFrame:
     """Per file, the first record of each asset id (NULL ids dropped).
 
@@ -178,28 +162,10 @@ def latest_market_view(snapshots: DataFrame) -> DataFrame:
 
 
 def top_n_per_snapshot(snapshots: DataFrame, n: int = 50) -> DataFrame:
-    """Top ``n`` assets by market cap in each snapshot, ties by coin id, with 1-based rank.
-
-    Sorts each file's de-duplicated array in place (market cap descending,
-    NULLs last, then id) and keeps the first ``n``.
-    """
-    unique = F.col("unique")
-    keyed = F.transform(unique, lambda e: F.struct(e["rec"]["id"].alias("coin_id"),
-                                                   e["rec"]["market_cap"].alias("market_cap_usd")))
-
-    def cmp(a, b):
-        ma, mb = a["market_cap_usd"], b["market_cap_usd"]
-        by_cap = (F.when(ma.isNull() & mb.isNull(), F.lit(0)).when(ma.isNull(), F.lit(1))
-                  .when(mb.isNull(), F.lit(-1)).when(ma > mb, F.lit(-1)).when(ma < mb, F.lit(1))
-                  .otherwise(F.lit(0)))
-        by_id = F.when(a["coin_id"] < b["coin_id"], F.lit(-1)).when(a["coin_id"] > b["coin_id"], F.lit(1)) \
-            .otherwise(F.lit(0))
-        return F.when(by_cap != 0, by_cap).otherwise(by_id)
-
-    ranked = F.transform(F.slice(F.array_sort(keyed, cmp), 1, n),
-                         lambda e, i: F.struct(e["coin_id"].alias("coin_id"), (i + 1).alias("rank"),
-                                               e["market_cap_usd"].alias("market_cap_usd")))
-    return with_unique_records(snapshots).select("file_path", F.inline(ranked))
+    """Top ``n`` assets by market cap in each snapshot (NULL last), ties by coin id, with 1-based rank."""
+    assets = first_records(snapshots).select("file_path", F.col("rec.id").alias("coin_id"), F.col("rec.market_cap").alias("market_cap_usd"))
+    ranked = top_n_per_group(assets, ["file_path"], [F.desc_nulls_last("market_cap_usd"), F.asc("coin_id")], n)
+    return ranked.select("file_path", "coin_id", "rank", "market_cap_usd")
 
 
 def roi_percentages(snapshots: DataFrame) -> DataFrame:
@@ -220,26 +186,21 @@ def json_manifest(files: DataFrame) -> DataFrame:
     return files.select("file_path").filter(is_json_name(F.col("file_path"))).distinct()
 
 
-def store_snapshot_arrays(records: DataFrame, path: str) -> str:
-    """Store records as one compact JSON array per file path, in position order.
+def store_snapshot_arrays(snapshots: DataFrame, path: str) -> str:
+    """Store each snapshot's ``elements`` as one compact JSON array; an empty snapshot is stored as ``[]``.
 
     Writes one folder per file path (the path is the partition value) with a
     single one-line text file holding the array.
     """
-    arrays = (records.groupBy("file_path")
-              .agg(F.array_sort(F.collect_list(F.struct("position", "record_json"))).alias("items"))
-              .select("file_path",
-                      F.concat(F.lit("["), F.array_join(F.transform("items", lambda e: e["record_json"]), ","),
-                               F.lit("]")).alias("value")))
-    arrays.repartition("file_path").write.mode("overwrite").partitionBy("file_path").text(path)
+    array = F.concat(F.lit("["), F.array_join("elements", ","), F.lit("]"))
+    snapshots.select("file_path", array.alias("value")).write.mode("overwrite").partitionBy("file_path").text(path)
     return path
 
 
 def read_snapshot_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored snapshot arrays back: one row per (file_path, position)."""
+    """Read stored snapshot arrays back: one row per (file_path, position), records as they were written."""
     raw = spark.read.schema("value string, file_path string").option("wholetext", "true").text(path)
-    return raw.select("file_path", F.posexplode(parse_json_array(F.col("value")))
-                      .alias("position", "record_json"))
+    return with_json_elements(raw, "value").select("file_path", F.posexplode("elements").alias("position", "record_json"))
 
 
 # --- jobs: (spark, tables_dir) -> DataFrame -------------------------------------
@@ -295,8 +256,8 @@ def manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_roundtrip_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every valid snapshot's records as one JSON array file and read them back."""
     out_dir = out_dir or job_dir(spark, "coin-landing")
-    recs = all_records(_snapshots(spark, tables_dir)).select("file_path", "position", "record_json")
-    path = store_snapshot_arrays(recs, f"{out_dir}/landing")
+    files = latest_landing(read_table(spark, tables_dir, "coin_snapshot_files")).filter(is_json_name(F.col("file_path")))
+    path = store_snapshot_arrays(with_json_elements(files, "body").filter("elements is not null"), f"{out_dir}/landing")
     return read_snapshot_arrays(spark, path).select("file_path", F.col("position").cast("int"),
                                                     "record_json")
 

@@ -8,10 +8,16 @@ file contents.
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecraft.session import ship_package
+
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
 
 
@@ -85,6 +91,47 @@ def parse_json_array(body: Column) -> Column:
     return F.from_json(body, "array<string>")
 
 
+_STRING_OR_SPACE = re.compile(r'("(?:[^"\\]|\\.)*")|\s+')
+
+
+def split_json_array(text: str | None) -> list[str] | None:
+    """The elements of a JSON array exactly as written, but for white space between their tokens.
+
+    Numbers keep all their digits and keys their order. None if the text is no JSON array.
+    """
+    decoder, elements = json.JSONDecoder(), []
+    text = (text or "").strip(" \t\r\n")
+    if not text.startswith("["):
+        return None
+    try:
+        at = json.decoder.WHITESPACE.match(text, 1).end()
+        more = text[at:at + 1] != "]"
+        while more:
+            _, end = decoder.raw_decode(text, at)
+            elements.append(_STRING_OR_SPACE.sub(r"\1", text[at:end]))
+            at = json.decoder.WHITESPACE.match(text, end).end()
+            more = text[at:at + 1] == ","
+            if more:
+                at = json.decoder.WHITESPACE.match(text, at + 1).end()
+        return elements if text[at:at + 1] == "]" and at == len(text) - 1 else None
+    except ValueError:
+        return None
+
+
+def with_json_elements(df: DataFrame, col: str, name: str = "elements") -> DataFrame:
+    """Add the elements of a JSON array column as texts that keep what was written (see ``split_json_array``).
+
+    :func:`parse_json_array` is faster, but writes numbers anew.
+    """
+    ship_package(df.sparkSession)
+
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([split_json_array(t.as_py()) for t in texts], pa.list_(pa.string()))
+
+    return df.withColumn(name, split(F.col(col)))
+
+
 def read_json_array_files(spark: SparkSession, path: str, glob: str = "*.json",
                           recursive: bool = True) -> DataFrame:
     """One row per file: ``file_path`` and its elements as JSON texts (NULL if invalid).

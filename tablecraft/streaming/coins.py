@@ -1,35 +1,43 @@
 """Incremental snapshot ingestion: refine new landing files, archive, load the warehouse.
 
-Landing layout: one folder per landed object, ``file_path=<escaped path>``,
+Landing layout: one folder per landed object, ``file_path=<escaped path>/landed_at=<time>``,
 holding its body as one text file. Spark escapes characters that file
 systems reject (``:``, ``/``) in the folder name and restores the original
-path as the ``file_path`` column when reading, for batch and stream alike.
-
-* ``run_refine_stream`` reads new landing files with a checkpoint, keeps
-  each path once (state keyed by path), and in each micro-batch writes both
-  refined tables from one cached read, each into its own ``batch_id=N``
-  folder so a replayed batch overwrites itself.
-* ``ingest_and_archive`` lists pending files first, reads exactly those,
-  writes the refined tables, then copies the files it read into the
-  processed zone and records them there; files that arrive after the
-  listing wait for the next run. Source files are never deleted.
+values as columns when reading, for batch and stream alike.
+
+A path can land again. Then the later upload replaces the earlier one: every batch records
+which landings it read, and the refined tables are read as of the last landing of each path.
+
+* ``run_refine_stream`` reads new landing files with a checkpoint. Each micro-batch
+  writes both refined tables from one cached read, into its own ``batch_id=N``
+  folder, so a replayed batch overwrites itself.
+* ``ingest_and_archive`` plans batches of bounded size and stores their file lists before it
+  reads anything. A batch writes the refined tables, moves the files that it read to the
+  processed zone and records them there. A run that was stopped goes on with the
+  stored plan, so it overwrites its own output even if other files have arrived since.
 * ``run_auto_ingest`` appends each new refined CSV file to its typed
   warehouse table exactly once (file-source checkpoint + file sink).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecraft.plans.coins import (MARKET_COLUMNS, METADATA_COLUMNS, first_market_rows,
-                                    first_metadata_rows, parse_snapshots)
+from tablecraft.plans.coins import (MARKET_COLUMNS, METADATA_COLUMNS, first_market_rows, first_metadata_rows,
+                                    is_json_name, latest_landing, parse_snapshots)
 from tablecraft.session import parquet_or_empty
 from tablecraft.sources.files import null_tokens_to_null, parse_json_array
-from tablecraft.streaming.state import use_rocksdb_state
 
-LANDING_SCHEMA = "body string, file_path string"
+LANDING_SCHEMA = "body string, file_path string, landed_at timestamp"
+PLAN_SCHEMA = "file_path string, landed_at timestamp, stored string, run string"
+READ_SCHEMA = "file_path string, landed_at timestamp, records bigint"
+#: Files that one batch reads and moves; their list passes through the driver.
+BATCH_FILES = 1000
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 MARKET_TABLE_SCHEMA = T.StructType(
     [T.StructField("coin_id", T.StringType())]
@@ -43,30 +51,36 @@ METADATA_TABLE_SCHEMA = T.StructType([
 
 
 def write_landing(files: DataFrame, landing_dir: str, mode: str = "append") -> str:
-    """Store ``file_path, body`` rows as landing objects, one folder per path."""
-    (files.select(F.col("body").alias("value"), "file_path").repartition("file_path")
-     .write.mode(mode).partitionBy("file_path").text(landing_dir))
+    """Store ``file_path, landed_at, body`` rows as landing objects; without ``landed_at`` they land now.
+
+    Of rows with the same path and time one is stored, with the greatest body.
+    """
+    if "landed_at" not in files.columns:
+        files = files.withColumn("landed_at", F.current_timestamp())
+    (files.groupBy("file_path", "landed_at").agg(F.max("body").alias("value"))
+     .write.mode(mode).partitionBy("file_path", "landed_at").text(landing_dir))
     return landing_dir
 
 
-def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Landing objects as ``file_path, body`` (each file read whole)."""
-    raw = spark.read.schema(LANDING_SCHEMA).option("wholetext", "true").text(landing_dir)
-    return raw.select("file_path", "body")
+def read_landing(spark: SparkSession, landing_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """Landing objects as ``file_path, landed_at, body`` (each file read whole); only ``paths`` if given."""
+    raw = spark.read.schema(LANDING_SCHEMA).options(wholetext="true", basePath=landing_dir).text(paths or landing_dir)
+    return raw.select("file_path", "landed_at", "body")
 
 
 def _refine_batch(files: DataFrame, out_dir: str, label: str, run_ts: str) -> None:
-    """Write both refined tables for one batch of landing files, from one cached read."""
+    """Write both refined tables for one batch of landing files, from one cached read, and what was read."""
     files = files.persist()
     try:
-        snaps = parse_snapshots(files)
+        landed = latest_landing(files)
+        snaps = parse_snapshots(landed)
+        times = landed.select("file_path", "landed_at")
         stamp = F.lit(run_ts).cast("timestamp").alias("extracted_at")
-        first_market_rows(snaps).select("*", stamp).write.mode("overwrite") \
-            .parquet(f"{out_dir}/market/{label}")
-        first_metadata_rows(snaps).select("*", stamp).write.mode("overwrite") \
-            .parquet(f"{out_dir}/metadata/{label}")
-        consumed = files.select("file_path", F.size(parse_json_array(F.col("body"))).alias("records"))
-        consumed.write.mode("overwrite").parquet(f"{out_dir}/consumed/{label}")
+        for table, rows in (("market", first_market_rows(snaps)), ("metadata", first_metadata_rows(snaps))):
+            rows.join(times, "file_path").select("*", stamp).write.mode("overwrite").parquet(f"{out_dir}/{table}/{label}")
+        records = F.when(is_json_name(F.col("file_path")), F.size(parse_json_array(F.col("body"))))
+        files.select("file_path", "landed_at", F.when(records >= 0, records).cast("long").alias("records")) \
+            .write.mode("overwrite").parquet(f"{out_dir}/consumed/{label}")
     finally:
         files.unpersist()
 
@@ -74,9 +88,8 @@ def _refine_batch(files: DataFrame, out_dir: str, label: str, run_ts: str) -> No
 def run_refine_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                       run_ts: str = "2024-06-01 00:00:00") -> None:
     """Refine every landing file not yet processed into both tables, then stop."""
-    use_rocksdb_state(spark)
     files = (spark.readStream.schema(LANDING_SCHEMA).option("wholetext", "true").text(landing_dir)
-             .select("file_path", "body").dropDuplicates(["file_path"]))
+             .select("file_path", "landed_at", "body"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         _refine_batch(df, out_dir, f"batch_id={batch_id}", run_ts)
@@ -87,12 +100,19 @@ def run_refine_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     query.awaitTermination()
 
 
+def _as_of_last_landing(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Refined rows whose file has not landed again since, whatever the later file held."""
+    last = spark.read.schema(READ_SCHEMA).parquet(f"{out_dir}/consumed").groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+    return (spark.read.parquet(f"{out_dir}/{table}").drop("batch_id", "run")
+            .join(last, ["file_path", "landed_at"], "left_semi").drop("landed_at"))
+
+
 def refined_market(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/market").drop("batch_id", "run")
+    return _as_of_last_landing(spark, out_dir, "market")
 
 
 def refined_metadata(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/metadata").drop("batch_id", "run")
+    return _as_of_last_landing(spark, out_dir, "metadata")
 
 
 def refined_union(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -106,85 +126,93 @@ def refined_union(spark: SparkSession, out_dir: str) -> DataFrame:
                                      F.to_json(F.struct(*METADATA_COLUMNS), JSON_OPTIONS).alias("value_json"))))
 
 
-def _copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
-    """Copy files (source path -> target path) with the Hadoop file system API."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs_path = jvm.org.apache.hadoop.fs.Path
+def _each_path(spark: SparkSession, pairs: list[tuple[str, str]], work) -> list:
+    """Call ``work(file system, source, target)`` for each pair, a bounded number of store calls at once."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
 
-    def copy(pair: tuple[str, str]) -> None:
-        s, d = fs_path(pair[0]), fs_path(pair[1])
-        jvm.org.apache.hadoop.fs.FileUtil.copy(s.getFileSystem(conf), s, d.getFileSystem(conf), d,
-                                               False, True, conf)
+    def call(pair: tuple[str, str]):
+        source, target = map(path, pair)
+        return work(target.getFileSystem(conf), source, target)
 
-    # Copies are metadata-bound object-store calls: run a bounded number at once.
     with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(copy, pairs))
+        return list(pool.map(call, pairs))
 
 
-def _run_label(run_ts: str, paths: list[str]) -> str:
-    """Output folder of one ingest run: its time and a digest of exactly the files it read.
-
-    A retried run reads the same files and overwrites its own folder; another
-    run on the same day reads other files and gets a folder of its own.
-    """
-    import hashlib
-
-    digest = hashlib.sha1("\n".join(sorted(paths)).encode("utf-8")).hexdigest()[:16]
-    stamp = "".join(ch for ch in run_ts if ch.isdigit())
-    return f"run={stamp}-{digest}"
+def _move(fs, source, target) -> None:
+    """Move one landing folder to a place that is still free; nothing is overwritten."""
+    if fs.exists(target) or not (fs.mkdirs(target.getParent()) and fs.rename(source, target)):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def list_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Landed objects as ``file_path, stored`` without reading their contents."""
-    return (spark.read.format("binaryFile").load(landing_dir)
-            .select(F.col("file_path").cast("string").alias("file_path"), F.col("path").alias("stored")))
+    """Landed objects as ``file_path, landed_at, stored`` (their folder) without reading their contents."""
+    listed = spark.read.format("binaryFile").load(landing_dir)
+    return listed.select(F.col("file_path").cast("string").alias("file_path"), F.col("landed_at").cast("timestamp").alias("landed_at"),
+                         F.regexp_replace("path", "/[^/]*$", "").alias("stored")) \
+        if "landed_at" in listed.columns else spark.createDataFrame([], "file_path string, landed_at timestamp, stored string")
 
 
-def ingest_and_archive(spark: SparkSession, landing_dir: str, processed_dir: str, out_dir: str,
-                       ext: str = "json", run_ts: str = "2024-06-01 00:00:00") -> DataFrame:
-    """Ingest pending landing files, then archive exactly the files that were read.
+def plan_batches(spark: SparkSession, landing_dir: str, out_dir: str, ext: str = "json", batch_files: int = BATCH_FILES) -> None:
+    """Store the lists of files for the next batches: all with the extension that no earlier list has.
 
-    Lists the landing zone first and reads only the listed files, so a file
-    arriving later waits for the next run. Writes the refined tables, then
-    copies each file read into the processed zone and records it there.
-    Returns one row per listed path: ``zone`` is ``processed`` for files
-    read and archived, ``unprocessed`` for skipped ones (other extensions,
-    invalid JSON), with the number of records read.
+    Landings of one path share a batch.
+    """
+    known = parquet_or_empty(spark, f"{out_dir}/plan", PLAN_SCHEMA).select("stored")
+    new = list_landing(spark, landing_dir).filter(F.col("file_path").endswith(f".{ext}")).join(known, "stored", "left_anti")
+    batches = -(-new.count() // batch_files)
+    if batches:
+        number = F.pmod(F.xxhash64("file_path"), F.lit(batches)).cast("string")
+        run = F.concat(F.lit(f"run-{uuid.uuid4().hex[:12]}-"), number)
+        new.select("file_path", "landed_at", "stored", run.alias("run")).write.mode("append").partitionBy("run").parquet(f"{out_dir}/plan")
+
+
+def _ingest_batch(spark: SparkSession, run: str, landing_dir: str, processed_dir: str, out_dir: str, run_ts: str) -> None:
+    """Refine the files of a stored plan, move those that were valid, and record them."""
+    listed = parquet_or_empty(spark, f"{out_dir}/plan", PLAN_SCHEMA).filter(F.col("run") == run).collect()
+    target = {r.stored: f"{processed_dir.rstrip('/')}/{r.stored[r.stored.index('file_path='):]}" for r in listed}
+    # A run that was stopped may have moved some of its files already.
+    moved = _each_path(spark, list(target.items()), lambda fs, _, there: fs.exists(there))
+    waiting = [source for source, there in zip(target, moved) if not there]
+    gone = [there for there, is_there in zip(target.values(), moved) if is_there]
+    parts = [read_landing(spark, folder, paths) for folder, paths in ((landing_dir, waiting), (processed_dir, gone)) if paths]
+    _refine_batch(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), out_dir, f"run={run}", run_ts)
+    read = spark.read.schema(READ_SCHEMA).parquet(f"{out_dir}/consumed/run={run}")
+    valid = {(r.file_path, r.landed_at) for r in read.filter("records is not null").collect()}
+    still_here = set(waiting)
+    _each_path(spark, [(r.stored, target[r.stored]) for r in listed if (r.file_path, r.landed_at) in valid and r.stored in still_here], _move)
+    read.write.mode("overwrite").parquet(f"{out_dir}/done/run={run}")
+
+
+def ingest_and_archive(spark: SparkSession, landing_dir: str, processed_dir: str, out_dir: str, ext: str = "json",
+                       run_ts: str = "2024-06-01 00:00:00", batch_files: int = BATCH_FILES) -> DataFrame:
+    """Ingest pending landing files, then move exactly the files that were read to the processed zone.
+
+    Batches that an earlier run planned but did not finish come first. The refined tables are written
+    before anything is moved, and moved files keep their names. Files that arrive after the
+    listing wait for the next run. Files with another extension or without a valid JSON array stay where they are.
+    Returns one row per path, as of its last landing: ``zone`` (``processed`` or ``unprocessed``) and the number of records read.
+    """
+    plan_batches(spark, landing_dir, out_dir, ext, batch_files)
+    done = parquet_or_empty(spark, f"{out_dir}/done", READ_SCHEMA + ", run string").select("run")
+    planned = parquet_or_empty(spark, f"{out_dir}/plan", PLAN_SCHEMA).select("run").distinct()
+    for (run,) in sorted(planned.join(done, "run", "left_anti").collect()):
+        _ingest_batch(spark, run, landing_dir, processed_dir, out_dir, run_ts)
+    done = parquet_or_empty(spark, f"{out_dir}/done", READ_SCHEMA).filter("records is not null").drop("run")
+    waiting = list_landing(spark, landing_dir).select("file_path", "landed_at", F.lit(None).cast("long").alias("records"))
+    both = done.withColumn("zone", F.lit("processed")).unionByName(waiting.withColumn("zone", F.lit("unprocessed")))
+    return both.groupBy("file_path").agg(F.max(F.struct("landed_at", "zone", "records")).alias("last")).select(
+        "file_path", "last.zone", "last.records")
+
+
+def source_name(path: Column) -> Column:
+    """The name of the folder that a part file lies in, without ``name=`` and escapes.
+
+    File URLs escape the folder name once more than Spark did when it wrote the folder.
     """
-    listed = list_landing(spark, landing_dir)
-    pending = listed.join(_processed_paths(spark, processed_dir), "file_path", "left_anti")
-    manifest = pending.collect()  # the listing: one row per pending file
-    if manifest:
-        files = (spark.read.schema(LANDING_SCHEMA).option("wholetext", "true")
-                 .option("basePath", landing_dir).text([r["stored"] for r in manifest])
-                 .select("file_path", "body"))
-        wanted = files.filter(F.col("file_path").endswith(f".{ext}"))
-        _refine_batch(wanted, out_dir, _run_label(run_ts, [r["file_path"] for r in manifest]), run_ts)
-        valid = (wanted.select("file_path", F.size(parse_json_array(F.col("body"))).alias("records"))
-                 .filter(F.col("records") >= 0))
-        read_paths = {r["file_path"]: r["records"] for r in valid.collect()}  # one row per file read
-        target = processed_dir.rstrip("/")
-        copies = [(r["stored"], f"{target}/{r['stored'][r['stored'].index('file_path='):]}")
-                  for r in manifest if r["file_path"] in read_paths]
-        _copy_files(spark, copies)
-        record = spark.createDataFrame(list(read_paths.items()), "file_path string, records long")
-        record.write.mode("append").parquet(f"{processed_dir.rstrip('/')}/_processed")
-    processed = _processed_paths(spark, processed_dir, with_records=True)
-    present = listed.select("file_path").distinct()
-    return (present.join(processed, "file_path", "left")
-            .select("file_path",
-                    F.when(F.col("records").isNotNull(), F.lit("processed")).otherwise(F.lit("unprocessed"))
-                    .alias("zone"), "records"))
-
-
-def _processed_paths(spark: SparkSession, processed_dir: str, with_records: bool = False) -> DataFrame:
-    schema = "file_path string, records long"
-    done = parquet_or_empty(spark, f"{processed_dir.rstrip('/')}/_processed", schema)
-    done = done.dropDuplicates(["file_path"])
-    return done if with_records else done.select("file_path")
+    folder = F.regexp_extract(path, "([^/]+)/[^/]*$", 1)
+    plain = lambda text: F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain(plain(folder)), "^[^/=]*=", "")
 
 
 def run_auto_ingest(spark: SparkSession, csv_dir: str, table_dir: str, schema: T.StructType,
@@ -192,7 +220,8 @@ def run_auto_ingest(spark: SparkSession, csv_dir: str, table_dir: str, schema: T
     """Append rows of every new CSV file under ``csv_dir`` to the table at ``table_dir``, once.
 
     CSV is read with the declared schema and one header line; the NULL
-    spellings become NULL; each row keeps its ``source_file``.
+    spellings become NULL. A refined file is a folder of part files, as Spark writes it; each row
+    keeps the folder's name (of ``name=value`` the value) as its ``source_file``.
     """
     string_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     rows = (spark.readStream.schema(string_schema).option("header", "true").option("escape", '"')
@@ -202,7 +231,7 @@ def run_auto_ingest(spark: SparkSession, csv_dir: str, table_dir: str, schema: T
          if not isinstance(f.dataType, T.TimestampType)
          else F.try_to_timestamp(null_tokens_to_null(F.col(f.name), null_tokens),
                                  F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))).alias(f.name)
-        for f in schema.fields], F.col("_metadata.file_path").alias("source_file"))
+        for f in schema.fields], source_name(F.col("_metadata.file_path")).alias("source_file"))
     query = (typed.writeStream.format("parquet").option("path", f"{table_dir}/rows")
              .option("checkpointLocation", f"{table_dir}/checkpoint")
              .trigger(availableNow=True).start())

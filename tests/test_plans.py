@@ -36,17 +36,27 @@ def test_no_python_evaluation(spark, tables, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
 
 
+def _windows_over_whole_tables(plan) -> list[str]:
+    """Windows without a partition, but for running totals over one row per sorted partition."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    found = [w for child in children for w in _windows_over_whole_tables(child)]
+    if plan.nodeName() == "Window" and plan.partitionSpec().isEmpty():
+        source = children[0]
+        while source.nodeName() == "Project":
+            source = source.child()
+        if source.nodeName() != "Aggregate" or "__part" not in source.groupingExpressions().mkString():
+            found.append(plan.toString())
+    return found
+
+
 @pytest.mark.parametrize("job", RELATIONAL_JOBS, ids=[j.__name__ for j in RELATIONAL_JOBS])
 def test_no_window_over_a_whole_table(spark, tables, job):
-    df = job(spark, tables)
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    for line in text.splitlines():
-        if re.search(r"\bWindow \[", line):
-            # Every window over table rows is partitioned; the only unpartitioned
-            # one allowed is the running offset over per-partition counts.
-            assert "windowspecdefinition(" in line
-            spec = line.split("windowspecdefinition(", 1)[1]
-            assert not spec.startswith("__part") or "__n" in line
+    assert not _windows_over_whole_tables(job(spark, tables)._jdf.queryExecution().optimizedPlan())
+
+
+def test_a_window_over_a_whole_table_is_noticed(spark):
+    df = spark.range(5).selectExpr("id", "row_number() over (order by id) as n", "row_number() over (partition by id order by id) as m")
+    assert len(_windows_over_whole_tables(df._jdf.queryExecution().optimizedPlan())) == 1
 
 
 def test_retail_filter_reaches_the_scan(spark, tables):
