@@ -9,6 +9,8 @@ every council row stays; a repeated measure key yields one row per match.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +39,21 @@ def tag_lists(lists: DataFrame) -> DataFrame:
     return out
 
 
-def read_council_csvs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the four council list CSV files (header, all strings) as one tagged table."""
-    frames = []
+def read_council_csvs(spark: SparkSession, folder: str, rows: int | None = None) -> DataFrame:
+    """Read the four council list CSV files (header, all strings) as one tagged table; repeats are kept.
+
+    Raises a ValueError if a list has other columns than council and county, or if the
+    union hasn't as many rows as were written (``rows``).
+    """
+    lists = []
     for name, council_type in COUNCIL_TYPES.items():
-        frames.append(read_csv_strings(spark, f"{folder.rstrip('/')}/{name}")
-                      .select("council", "county").withColumn("council_type", F.lit(council_type)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.union(f)
+        lines = read_csv_strings(spark, f"{folder.rstrip('/')}/{name}")
+        if lines.columns != ["council", "county"]:
+            raise ValueError(f"{name} has the columns {lines.columns}")
+        lists.append(lines.withColumn("council_type", F.lit(council_type)))
+    out = reduce(DataFrame.unionByName, lists)
+    if rows is not None and out.count() != rows:
+        raise ValueError(f"the lists have {out.count()} rows, not {rows}")
     return out
 
 

@@ -1,5 +1,7 @@
 """Jobs without reference SQL, checked by their laws, brute force or exact round trips."""
 
+import decimal
+import json
 import math
 import os
 from collections import Counter
@@ -113,10 +115,12 @@ def test_text_lines_roundtrip_counts(spark, data_root):
 
 def test_landing_roundtrip_is_exact(spark, data_root):
     d = _dir(data_root, "odd")
-    back = B.landing_roundtrip_job(spark, d)
-    original = B.all_records(B.valid_snapshot_files(spark.read.parquet(f"{d}/coin_snapshot_files.parquet"))) \
-        .select("file_path", F.col("position").cast("int"), "record_json")
-    assert rows_of(back) == rows_of(original)
+    exact = lambda text: json.loads(text, parse_float=decimal.Decimal)
+    got = {(r.file_path, r.position): exact(r.record_json) for r in B.landing_roundtrip_job(spark, d).collect()}
+    files = B.latest_landing(spark.read.parquet(f"{d}/coin_snapshot_files.parquet")).join(
+        B.valid_snapshot_files(spark.read.parquet(f"{d}/coin_snapshot_files.parquet")), "file_path", "left_semi")
+    want = {(f.file_path, i): record for f in files.collect() for i, record in enumerate(exact(f.body))}
+    assert got == want and all(list(got[k]) == list(want[k]) for k in want)
 
 
 def test_embedding_csv_roundtrip_is_exact(spark, data_root):
@@ -192,6 +196,11 @@ def test_catalogue_load_report(spark, data_root):
     assert {t: r.rows_read for t, r in report.items()} == raw_counts
     for r in report.values():
         assert r.loaded == (r.violating_rows == 0) and r.rows_clean <= r.rows_read
+    (broken,), = duck_rows(d, """
+        WITH m AS (SELECT DISTINCT movie_id, title, coalesce(genre, 'Unknown') AS genre, release_year FROM movies
+                   WHERE title IS NOT NULL AND release_year IS NOT NULL)
+        SELECT count(*) FROM m WHERE length(genre) > 50 OR movie_id IN (SELECT movie_id FROM m GROUP BY movie_id HAVING count(*) > 1)""")
+    assert report["movies"].violating_rows == broken
 
 
 def test_user_function_results(spark, data_root):
