@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablecraft.session import job_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared job folder and read it back.
+def stored(df: DataFrame, label: str, *by: str) -> DataFrame:
+    """Write ``df`` to the shared job folder, in folders by the columns ``by``, and read it back.
 
     Cuts the lineage at a table that every executor can read, so a lost
     executor costs one task's rows and not the steps before the table.
     """
     spark = df.sparkSession
     path = job_dir(spark, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

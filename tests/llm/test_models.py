@@ -153,6 +153,10 @@ def test_attention_gradient_and_probabilities():
     leaves, splits = draw.integers(0, attention.LEAVES, 130), np.array([0, 1, 130])
     inputs, targets, scored, _ = attention.windows(leaves, splits, 5)
     assert scored.sum() == 130 and sorted(targets[scored]) == sorted(leaves)
+    leaves[splits[1:] - 1] = 5  # texts end with the end
+    whole = attention.windows(leaves, splits, 5)[:3]
+    again = attention.unpacked(attention.packed(*whole))
+    assert (again[0] == whole[0]).all() and (again[2] == scored).all() and (again[1] == whole[1])[scored].all()
     slope = np.zeros_like(flat)
     attention.run(attention.parts(flat), inputs, targets, scored, attention.parts(slope))
     loss = lambda f: -attention.run(attention.parts(f), inputs, targets, scored).mean()
@@ -170,7 +174,7 @@ def test_scores_of_held_out_texts(spark, monkeypatch):
     draw = np.random.default_rng(6)
     rows = [(i, text(draw, "fr" if i % 2 else "en", 40, [f"rare{i}"])) for i in range(800)] + [(800, None), (801, ""), (801, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = attention_lm.score_texts(docs, F.col("doc_id") % 4 != 0).collect()
+    got = attention_lm.score_texts(docs, F.col("doc_id") % 4 != 0, passes=12).collect()
     assert len(got) == len(rows)
     trained = Counter(w for i, t in rows if i % 4 for w in [*(t or "").split(), None])
     size, distinct = sum(trained.values()), len(trained)
