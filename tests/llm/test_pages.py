@@ -1,10 +1,11 @@
 """Main text of pages, and archives through a round trip."""
 
 import hashlib
+import time
 
 import pytest
 
-from tablecraft.llm.main_text import extract_main_text
+from tablecraft.llm.main_text import Page, best_path, extract_main_text
 from tablecraft.llm.warc import MAGIC, read_archives, write_archives
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><nav><a href="/">Home</a></nav>
@@ -43,6 +44,32 @@ def test_a_long_part_does_not_stand_for_the_article(spark):
     assert texts(spark, [("http://d%d.org/" % i, x) for i, x in enumerate(pages)]) == ["\n".join(whole)] * 4 + ["\n".join(whole[1:3])]
 
 
+def test_article_text_survives_forms_headers_and_doubtful_names(spark):
+    story = "<p>%s</p>" % ("A long story. " * 9).strip()
+    text = ("A long story. " * 9).strip()
+    pages = ["<body><form action='/'><input type='hidden'><div><h1>Head</h1>%s</div></form></body>" % story,
+             "<body><article><div class='article-header'><h1>Head</h1></div>%s<form>Mail <input></form></article></body>" % story,
+             "<body><div class='post-header'><h1>Head</h1></div>%s</body>" % story,
+             "<body><main><header><h1>Head</h1></header>%s</main><header>Site</header></body>" % story,
+             "<body class='x'><div class='with-sidebar'><h1>Head</h1>%s<div class='sidebar'>Side</div></div></body>" % story]
+    assert texts(spark, [("http://e%d.org/" % i, p) for i, p in enumerate(pages)]) == ["Head\n" + text] * 5
+    doubtful = "<body><article>%s<p class='social-history'>How people lived.</p><div class='social'><a href='/'>Share this</a></div></article></body>"
+    assert texts(spark, [("http://f.org/", doubtful % story)]) == [text + "\nHow people lived."]
+
+
+@pytest.mark.parametrize("part", ['<a "', "<div>text", "<b><p>x", "<a title='x>", "<ul><li>x", "<", "<!-- ", "<script>", "</x>", "<a class "])
+def test_reading_time_grows_with_the_length_of_a_page(part):
+    """Broken pages are made up for the test. A time that grows with the square would take minutes."""
+    start = time.process_time()
+    page = "<div>" * 2000 + part * 60_000
+    Page(page).text_at(best_path(page))
+    assert time.process_time() - start < 25
+
+
+def test_pages_without_rows(spark):
+    assert texts(spark, []) == []
+
+
 def test_archives_keep_every_payload(spark, tmp_path):
     long = "x" * 2000
     inner = MAGIC + "WARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
