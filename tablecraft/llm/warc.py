@@ -106,7 +106,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     payload_length (as the headers state them), and payload, content_digest and
     content_length of what the record holds. A file whose chain does not
     lead from its start to its end raises an error. Payloads stay in the task
-    that reads them, but for those that hold the magic themselves.
+    that reads them, but for those in files where a payload holds the magic itself.
     """
     ship_package(spark)
     pieces = spark.read.option("lineSep", MAGIC).text(path).select(
@@ -114,16 +114,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("piece"), "value")
     head = F.substring_index("value", GAP, 1)
     field = lambda name: F.nullif(F.regexp_extract("head", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
-    index = pieces.select("file", "block", "piece", F.octet_length("value").cast("long").alias("size"), head.alias("head"))
-    index = index.select("file", "block", "piece", "size", F.octet_length("head").cast("long").alias("head"),
-                         F.coalesce(F.expr("try_cast(regexp_extract(head, '(?im)^content-length:[ \\\\t]*([0-9]+)', 1) as long)"),
-                                    F.lit(-1)).alias("length"))
-    others = stored(index.groupBy("file").applyInPandas(_follow, "file string, piece long, record long"), "warc-chains")
-    whole = pieces.join(others, ["file", "piece"], "left_anti").select("file", "value")
-    parts = pieces.join(others.filter("record >= 0"), ["file", "piece"]).groupBy("file", "record").agg(
-        F.sort_array(F.collect_list(F.struct("piece", "value"))).alias("parts"))
-    joined = parts.select("file", F.array_join(F.transform("parts", lambda x: x["value"]), MAGIC).alias("value"))
-    records = whole.unionByName(joined).select("file", head.alias("head"), "value")
+
+    def inside(pieces: DataFrame) -> DataFrame:
+        index = pieces.select("file", "block", "piece", F.octet_length("value").cast("long").alias("size"), head.alias("head"))
+        index = index.select("file", "block", "piece", "size", F.octet_length("head").cast("long").alias("head"),
+                             F.coalesce(F.expr("try_cast(regexp_extract(head, '(?im)^content-length:[ \\\\t]*([0-9]+)', 1) as long)"),
+                                        F.lit(-1)).alias("length"))
+        return stored(index.groupBy("file").applyInPandas(_follow, "file string, piece long, record long"), "warc-chains")
+
+    # The numbers of pieces hold for one read only: another may split the files elsewhere. In most files every
+    # piece is a record, and no numbers are needed. The others' pieces are stored with their numbers.
+    mixed = inside(pieces).filter("record >= 0").select("file").distinct()
+    whole = pieces.filter("value != ''").select("file", "value")
+    if not mixed.isEmpty():
+        whole = whole.join(mixed, "file", "left_anti")
+        numbered = stored(pieces.join(mixed, "file", "left_semi"), "warc-pieces")
+        others = inside(numbered)
+        parts = numbered.join(others.filter("record >= 0"), ["file", "piece"]).groupBy("file", "record").agg(
+            F.sort_array(F.collect_list(F.struct("piece", "value"))).alias("parts"))
+        joined = parts.select("file", F.array_join(F.transform("parts", lambda x: x["value"]), MAGIC).alias("value"))
+        whole = whole.unionByName(numbered.join(others, ["file", "piece"], "left_anti").select("file", "value")).unionByName(joined)
+    records = whole.select("file", head.alias("head"), "value")
     block = F.expr(f"substring(value, char_length(head) + {len(GAP) + 1}, "
                    f"char_length(value) - char_length(head) - {2 * len(GAP)})")
     records = records.select("file", "head", block.alias("block"))

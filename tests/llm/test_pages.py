@@ -4,6 +4,7 @@ import hashlib
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.llm.main_text import Page, best_path, extract_main_text
 from tablecraft.llm.warc import MAGIC, read_archives, write_archives
@@ -100,6 +101,25 @@ def test_large_archives_are_split_over_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("inner", ["", MAGIC + "Content-Length: 1\r\n\r\na\r\n\r\n"])
+def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, inner):
+    rows = spark.range(400).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 50 + id) as html").withColumn(
+        "html", F.when(F.col("page_id") % 50 == 7, F.concat("html", F.lit(inner), "html")).otherwise(F.col("html")))
+    write_archives(rows.coalesce(2), str(tmp_path / "w"), "page_id", "url", "html")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9973")
+    try:
+        got = read_archives(spark, str(tmp_path / "w"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "31013")  # as if the cluster had changed before the second read
+        assert sorted(r.payload for r in got.collect()) == sorted(r.html for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_no_pages_no_records(spark, tmp_path):
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"), "page_id", "url", "html")
+    assert read_archives(spark, str(tmp_path / "w")).count() == 0
+
+
 def test_a_damaged_archive_is_refused(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes((MAGIC + "Content-Length: 99\r\n\r\nabc\r\n\r\n").encode())  # made up: the length is wrong
     with pytest.raises(Exception, match="chain of records breaks"):
