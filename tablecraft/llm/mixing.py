@@ -3,16 +3,19 @@
 A classifier fitted on labelled documents gives every document a probability for each
 domain. Document i with n_i tokens and probabilities p_i then adds r_i * n_i * p_i
 expected tokens if it is used r_i times. The rates r_i >= 0 are fitted by projected
-gradient steps on the least squares between these totals and the targets. A
-rate depends on its document's own probabilities and on the steps' residuals,
-a few numbers each. So one small sum a step crosses the cluster, and any task can
-compute any document's rate again.
+gradient steps on the least squares between these totals and the targets: all rates move from 1 against
+the gradient and are cut off at 0. The gradient at a document is its probabilities times the totals'
+gaps, so the sum of all steps is one number for each domain, and any task can
+compute any document's rate from it. Steps are scaled by the curvature of the documents that are still in
+use, and a few shares of each step are tried in the same pass. A dozen passes are usual.
+
+Of all rates that reach the targets, or come nearest, these are the ones closest to 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +30,20 @@ from tablecraft.session import ship_package
 LANGUAGE_TARGETS = {"en": 0.4, "fr": 0.2, "de": 0.2, "es": 0.2}
 #: Room above the smallest budget that thins no domain, for documents of mixed membership.
 HEADROOM = 1.02
-MAX_STEPS = 200
-TOLERANCE = 1e-6
+MAX_STEPS = 100
+#: Largest gradient at the end, and the weight of keeping rates near 1, as shares of all tokens.
+TOLERANCE, CLOSENESS = 1e-9, 1e-8
+#: Shares of a step that are tried.
+SHARES = 0.5 ** np.arange(12)
 
 
 @dataclass
 class Mixture:
-    """A domain classifier and the steps that lead from rate 1 to the fitted rates."""
+    """A domain classifier, and how far each domain's membership moves a document's rate down from 1."""
 
     weights: np.ndarray
     domains: list[str]
-    steps: list[np.ndarray] = field(default_factory=list)
+    moved: np.ndarray
 
     def members(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words and domain probabilities."""
@@ -48,10 +54,7 @@ class Mixture:
         return tokens, chances
 
     def rates(self, chances: np.ndarray) -> np.ndarray:
-        rates = np.ones(len(chances))
-        for step in self.steps:
-            rates = np.maximum(rates - chances @ step, 0)
-        return rates
+        return np.maximum(1 - chances @ self.moved, 0)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -71,17 +74,49 @@ def fit_domains(labelled: DataFrame, text_col: str, domain_col: str, domains: li
     return linear.fit(rows, len(domains), slope, steps=256)
 
 
-def _summed(members: DataFrame, size: int, part) -> np.ndarray:
-    """Sum ``part(tokens, chances)``, ``size`` numbers, over all documents."""
+def _summed(members: DataFrame, moves: np.ndarray) -> np.ndarray:
+    """For each of some ``moves``, over all documents: half the squared rates, the totals by domain, and the
+    curvature of the documents in use, each weighted by tokens."""
+    k, size = moves.shape[1], len(moves) * (1 + moves.shape[1] + moves.shape[1] ** 2)
+
     def partial(batches):
         total = np.zeros(size)
         for batch in batches:
-            chances = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
-            total += part(batch.column(0).to_numpy(), chances)
-        yield pa.RecordBatch.from_arrays([pa.array([i for i in range(size)], pa.int32()), pa.array(total)], ["i", "x"])
+            tokens, chances = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(len(batch), k).astype(float)
+            for i, rates in enumerate(np.maximum(1 - moves @ chances.T, 0)):
+                used = (chances * (tokens * (rates > 0))[:, None]).T @ chances
+                total.reshape(len(moves), -1)[i] += np.concatenate([[tokens @ rates ** 2 / 2], (tokens * rates) @ chances, used.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(total)], ["i", "x"])
 
     sums = members.mapInArrow(partial, "i int, x double").groupBy("i").sum("x").collect()
-    return np.array([x for _, x in sorted(map(tuple, sums))]) if sums else np.zeros(size)
+    return np.array([x for _, x in sorted(map(tuple, sums))] or np.zeros(size)).reshape(len(moves), -1)
+
+
+def fit_rates(members: DataFrame, wanted: np.ndarray, budget: float | None = None) -> np.ndarray:
+    """How far each domain moves the rates of its documents, so that expected totals come nearest to ``budget`` times ``wanted``.
+
+    ``members`` has each document's tokens and chances. Raises a RuntimeError if the steps don't lead to a minimum.
+    """
+    k = len(wanted)
+    moves, lowest = np.zeros((1, k)), np.inf
+    for _ in range(MAX_STEPS):
+        sums = _summed(members, moves)
+        if lowest == np.inf:
+            held = sums[0, 1:k + 1]
+            if not held.sum():
+                return moves[0]
+            goal, near = wanted * (budget or HEADROOM * (held / wanted).max()), CLOSENESS * held.sum()
+        heights = near / 2 * (moves ** 2).sum(axis=1) + sums[:, 0] + moves @ goal
+        best = heights.argmin()
+        slope = near * moves[best] - (sums[best, 1:k + 1] - goal)
+        if np.abs(slope).max() <= TOLERANCE * held.sum():
+            return moves[best]
+        if heights[best] >= lowest:
+            break
+        lowest = heights[best]
+        step = np.linalg.solve(near * np.eye(k) + sums[best, k + 1:].reshape(k, k), slope)
+        moves = moves[best] - SHARES[:, None] * step
+    raise RuntimeError("the rates do not settle")
 
 
 def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], text_col: str = "text",
@@ -97,7 +132,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, floa
     if (wanted <= 0).any():
         raise ValueError("targets must be positive")
     wanted /= wanted.sum()
-    mixture = Mixture(fit_domains(labelled, text_col, domain_col, domains), domains)
+    mixture = Mixture(fit_domains(labelled, text_col, domain_col, domains), domains, np.zeros(len(domains)))
     model, k = docs.sparkSession.sparkContext.broadcast(mixture), len(domains)
 
     def describe(batches):
@@ -109,20 +144,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, floa
 
     members = stored(docs.select(F.col(text_col).cast("binary")).mapInArrow(describe, "tokens long, chances array<float>"),
                      "domain-members")
-    spread = _summed(members, k * k, lambda n, p: ((p * n[:, None]).T @ p).ravel()).reshape(k, k)
-    held = spread.sum(axis=1)
-    if not held.sum():
-        return mixture
-    goal = wanted * (budget or HEADROOM * (held / wanted).max())
-    solve = np.linalg.pinv(spread, rcond=1e-9, hermitian=True)
-    for _ in range(MAX_STEPS):
-        gap = (_summed(members, k, lambda n, p: (mixture.rates(p) * n) @ p) if mixture.steps else held) - goal
-        if np.abs(gap).max() <= TOLERANCE * goal.sum():
-            break
-        step = solve @ gap
-        if len(mixture.steps) and np.abs(step).max() <= TOLERANCE:
-            break
-        mixture.steps.append(step)
+    mixture.moved = fit_rates(members, wanted, budget)
     return mixture
 
 

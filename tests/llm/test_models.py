@@ -68,6 +68,37 @@ def test_rates_bring_domains_to_their_targets(spark):
     assert mixing.mixed_corpus(docs.limit(0), docs.select("doc_id")).count() == 0
 
 
+def least_gap(tokens, chances, goal):
+    """Nonnegative least squares by plain accelerated gradient steps."""
+    rates = ahead = np.ones(len(tokens))
+    speed, size = 1.0, np.linalg.eigvalsh((chances * tokens[:, None]).T @ chances)[-1]
+    for _ in range(8000):
+        slope = chances @ ((tokens * ahead) @ chances - goal)
+        new = np.maximum(ahead - slope / size, 0)
+        faster = 1.0 if slope @ (new - rates) > 0 else (1 + math.sqrt(1 + 4 * speed * speed)) / 2
+        ahead = new + (speed - 1) / faster * (new - rates)
+        rates, speed = new, faster
+    return np.linalg.norm((tokens * rates) @ chances - goal)
+
+
+@pytest.mark.parametrize("mixed, wanted", [(0.1, (0.4, 0.3, 0.3)), (1, (0.8, 0.1, 0.1)), (5, (0.4, 0.3, 0.3)), (5, (0.9, 0.05, 0.05))])
+def test_rates_match_nonnegative_least_squares(spark, mixed, wanted):
+    draw = np.random.default_rng(7)
+    chances, tokens = draw.dirichlet(np.full(3, mixed), 500).astype(np.float32), draw.integers(0, 300, 500)
+    members = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(tokens, chances)], "tokens long, chances array<float>")
+    budget, wide = float(tokens.sum()), chances.astype(float)
+    rates = mixing.Mixture(None, [], mixing.fit_rates(members, np.array(wanted), budget)).rates(wide)
+    gap = np.linalg.norm((tokens * rates) @ wide - budget * np.array(wanted))
+    assert rates.min() >= 0 and gap == pytest.approx(least_gap(tokens.astype(float), wide, budget * np.array(wanted)), abs=1e-4 * budget)
+
+
+def test_rates_that_do_not_settle_raise_an_error(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_STEPS", 1)
+    members = spark.createDataFrame([(5, [0.5, 0.5]), (5, [0.9, 0.1])], "tokens long, chances array<float>")
+    with pytest.raises(RuntimeError):
+        mixing.fit_rates(members, np.array([0.7, 0.3]))
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(2)
     points = draw.standard_normal((900, 24)).astype(np.float32)
