@@ -2,8 +2,8 @@
 
 An item is looked for in stretches of at least ``STRETCH_CELLS * CELL_WORDS`` words, more for longer items, each
 starting ``CELL_WORDS`` after the last. Two checks decide: how much of the item, in order, the stretch
-holds (longest common subsequence of words), and for paraphrases whether the item's answer,
-its last sentence, is there in full. Of items over ``PART_WORDS`` words, a part that is copied counts too.
+holds (longest common subsequence of words), and for paraphrases whether the item's answer
+is there in full: its last sentence, or the last words of an item of one sentence. Of items over ``PART_WORDS`` words, a part that is copied counts too.
 Items under ``LEAST_WORDS`` words must be there word by word, with nothing between.
 
 Only stretches that can pass are checked. One that holds a given share of an item lacks at most the rest of its
@@ -34,6 +34,8 @@ CELL_WORDS, STRETCH_CELLS = 24, 4
 PROBES_MET = 3
 #: Shares of an item's words, in order, that count as a copy, and as a paraphrase if the answer is there.
 COPY, PARAPHRASE = 0.8, 0.6
+#: The part of a one-sentence item that counts as its answer.
+LAST_WORDS = 0.2
 #: Longer items are matched as a whole, and also in equal parts of at most this many words.
 PART_WORDS = 2 * CELL_WORDS
 #: Items with fewer words are matched exactly: with a word changed they say something else.
@@ -86,6 +88,8 @@ class Items:
         items = cls(vocabulary=np.unique(np.concatenate(whole)))
         for (item, _), found, answer in zip(rows, whole, last):
             if len(found):
+                if len(answer) == len(found):
+                    answer = found[-math.ceil(LAST_WORDS * len(found)):]
                 parts = np.array_split(found, -(-len(found) // PART_WORDS)) if len(found) > PART_WORDS else []
                 for words, end in [(found, answer), *((part, answer[:0]) for part in parts)]:
                     items.ids.append(item)

@@ -149,6 +149,19 @@ def test_benchmark_copies_and_paraphrases_are_found(spark):
     assert decontaminate.drop_contaminated(docs.limit(0), items).count() == 0
 
 
+def test_paraphrases_of_one_sentence_are_found(spark):
+    """The items and their paraphrases are made up for the test: 70 % of the words stay, the last ones among them."""
+    draw = np.random.default_rng(11)
+    items = {k: [f"w{i}" for i in draw.integers(4000, size=20)] for k in range(12)}
+    other = lambda words, lost: [f"new{i}" if i in lost else w for i, w in enumerate(words)]
+    rows = [(k, " ".join([*(f"x{i}" for i in draw.integers(900, size=70)), *other(w, set(draw.choice(16, 6, replace=False))), "and", "so", "on"]))
+            for k, w in items.items()]
+    rows += [(100 + k, " ".join(other(w, {1, 4, 7, 10, 13, 18}))) for k, w in items.items()]  # a last word differs
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = decontaminate.with_matches(spark.createDataFrame(rows, "doc_id long, text string"), benchmark, "text", "found").collect()
+    assert {(r.doc_id, m.item_id) for r in found for m in r.found} == {(k, k) for k in items}
+
+
 def test_paraphrases_with_other_rare_words_are_found(spark):
     """Items and paraphrases are made up for the test: names and numbers change, common words and the answer stay."""
     draw = np.random.default_rng(7)
