@@ -71,6 +71,19 @@ def scores(weights: np.ndarray, found: np.ndarray, splits: np.ndarray) -> np.nda
     return out
 
 
+def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a binary column in one array, copied once, and how many each row has."""
+    parts, sizes = [np.zeros(0, kind)], [np.zeros(0, np.int64)]
+    for chunk in column.chunks:
+        if len(chunk):
+            _, offsets, data = chunk.buffers()
+            ends = np.frombuffer(offsets, np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
+            sizes.append(np.diff(ends).astype(np.int64) // 4)
+            if ends[-1] > ends[0]:
+                parts.append(np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view(kind))
+    return np.concatenate(parts), np.concatenate(sizes)
+
+
 def labelled_features(labelled: DataFrame, text_col: str, label_col: str,
                       starts: bool = False) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
     """Features with their values and splits, and labels, of the labelled rows, which must be at most ``MAX_LABELLED``.
@@ -97,11 +110,8 @@ def labelled_features(labelled: DataFrame, text_col: str, label_col: str,
         .mapInArrow(count, "found binary, values binary, label int").toArrow()
     if len(table) > MAX_LABELLED:
         raise ValueError(f"{len(table)} labelled rows; the fit takes {MAX_LABELLED}")
-    found = [np.frombuffer(x.as_py(), np.int32) for x in table["found"]]
-    values = [np.frombuffer(x.as_py(), np.float32) for x in table["values"]]
-    splits = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-    join = lambda parts, kind: np.concatenate([*parts, np.zeros(0, kind)])
-    return (join(found, np.int32), join(values, np.float32), splits), np.array(table["label"].to_pylist(), np.int64)
+    (found, sizes), (values, _) = _joined(table["found"], np.int32), _joined(table["values"], np.float32)
+    return (found, values, np.append(0, np.cumsum(sizes))), np.array(table["label"].to_pylist(), np.int64)
 
 
 def linked(rows: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,13 +123,16 @@ def linked(rows: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray)
     found, values, splits = rows
     if not len(labels):
         return rows
-    text = np.repeat(np.arange(len(labels)), np.diff(splits))
-    apart = labels - labels.mean()
-    texts = np.bincount(found, minlength=2 * DIMS)
-    spread = np.bincount(found, values.astype(np.float64) ** 2, 2 * DIMS) * apart.var()
-    errors = np.abs(np.bincount(found, values * apart[text], 2 * DIMS)) / np.sqrt(np.maximum(spread, 1e-12))
+    apart, (texts, spread, errors) = labels - labels.mean(), np.zeros((3, 2 * DIMS))
+    for at in range(0, len(labels), 256):  # some texts at a time, for the sake of memory
+        ends = splits[at:at + 257]
+        here, value = found[ends[0]:ends[-1]], values[ends[0]:ends[-1]].astype(np.float64)
+        texts += np.bincount(here, minlength=2 * DIMS)
+        spread += np.bincount(here, value ** 2, 2 * DIMS)
+        errors += np.bincount(here, value * np.repeat(apart[at:at + 256], np.diff(ends)), 2 * DIMS)
+    errors = np.abs(errors) / np.sqrt(np.maximum(spread * apart.var(), 1e-12))
     stays = ((texts >= LEAST_TEXTS) & (errors > min(LINK, len(labels) ** 0.5 / 4)))[found]
-    return found[stays], values[stays], np.append(0, np.cumsum(stays))[splits]
+    return found[stays], values[stays], np.searchsorted(np.flatnonzero(stays), splits)
 
 
 def fit(rows: tuple[np.ndarray, np.ndarray, np.ndarray], columns: int, slope: Callable[[np.ndarray, np.ndarray], np.ndarray],
