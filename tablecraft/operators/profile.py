@@ -79,12 +79,12 @@ def describe_numeric(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return _unpivot_rows(df.agg(*aggs), cols, ["count", "mean", "stddev", "min", "max"])
 
 
-def order_statistics(df: DataFrame, cols: list[str], shares: list[float]) -> DataFrame:
-    """Exact interpolated quantiles: column, share, value (no row for a column without values).
+def value_positions(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Where each value of a numeric column stands in sorted order: column, value, rows, start, end, n.
 
+    ``start`` rows have a smaller value, ``end`` a smaller or equal one, of ``n`` rows that aren't NULL.
     Rows are counted per value first. The counts are sorted over all tasks, and running totals
-    give each value its positions; no task holds more than its own range of values. A quantile lies at
-    position ``share * (n - 1)``, between two order statistics if that is no whole number.
+    give each value its positions; no task holds more than its own range of values.
     """
     values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(_q(c)).cast("double").alias("value")) for c in cols])))
     counted = values.filter("value is not null").groupBy("column", "value").agg(F.count("*").alias("rows"))
@@ -96,9 +96,16 @@ def order_statistics(df: DataFrame, cols: list[str], shares: list[float]) -> Dat
                             F.sum("rows").over(Window.partitionBy("column")).alias("n"))
     upto = F.col("offset") + F.sum("rows").over(Window.partitionBy("column", "part").orderBy("value"))
     placed = ranges.join(F.broadcast(offsets), ["column", "part"]).withColumn("end", upto)
+    return placed.select("column", "value", "rows", (F.col("end") - F.col("rows")).alias("start"), "end", "n")
+
+
+def order_statistics(df: DataFrame, cols: list[str], shares: list[float]) -> DataFrame:
+    """Exact interpolated quantiles: column, share, value (no row for a column without values).
+
+    A quantile lies at position ``share * (n - 1)``, between two order statistics if that is no whole number.
+    """
     wanted = F.explode(F.array(*map(F.lit, shares))).alias("share")
-    at = F.col("share") * (F.col("n") - 1)
-    near = placed.select("*", wanted).select("column", "share", "value", at.alias("at"), "end", (F.col("end") - F.col("rows")).alias("start"))
+    near = value_positions(df, cols).select("*", wanted).withColumn("at", F.col("share") * (F.col("n") - 1))
     low, high = (F.max(F.when((F.col("start") <= p) & (p < F.col("end")), F.col("value"))) for p in (F.floor("at"), F.ceil("at")))
     part = F.col("at") - F.floor("at")
     return (near.filter((F.col("start") <= F.ceil("at")) & (F.floor("at") < F.col("end"))).groupBy("column", "share", "at")
@@ -106,6 +113,38 @@ def order_statistics(df: DataFrame, cols: list[str], shares: list[float]) -> Dat
             .select("column", "share", F.when(part == 0, F.col("low")).otherwise(F.col("low") * (1 - part) + F.col("high") * part).alias("value")))
 
 
+def score_against_all(df: DataFrame, scores: dict[str, str], groups: int = 5) -> DataFrame:
+    """Add a score from 1 (lowest) to ``groups`` for each numeric column: ``scores`` maps its name to the new column's.
+
+    The score is 1 + floor(groups * lower / n), where ``lower`` rows have a smaller value, so equal values score alike.
+    Only the least value of each score (at most ``groups`` a column) passes the driver. NULL has no score.
+    ``df`` is read twice: store it first if it is costly.
+    """
+    score = 1 + F.floor(F.lit(groups) * F.col("start") / F.col("n"))
+    limits = value_positions(df, list(scores)).groupBy("column", score.alias("score")).agg(F.min("value").alias("least")).collect()
+    for col, name in scores.items():
+        value = F.col(_q(col)).cast("double")
+        steps = sorted(((r.score, r.least) for r in limits if r.column == col), reverse=True)
+        df = df.withColumn(name, F.coalesce(F.lit(None).cast("int"), *[F.when(value >= least, F.lit(int(s))) for s, least in steps]))
+    return df
+
+
+def text_shapes(df: DataFrame) -> DataFrame:
+    """How the values of each string column are written: column, shape, rows, share, distinct_values, example.
+
+    In a shape, each run of letters is one 'a' and each run of decimal digits one '9'; all else stays, white
+    space included. NULL has the shape NULL. ``example`` is the least value by code point. Rows are counted per
+    value first, so frequent values are one row each when shapes are grouped.
+    """
+    names = [name for name, kind in df.dtypes if kind == "string"]
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(_q(c)).alias("value")) for c in names])))
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), r"\p{Nd}+", "9")
+    shapes = values.groupBy("column", "value").agg(F.count("*").alias("rows")).groupBy("column", shape.alias("shape")).agg(
+        F.sum("rows").alias("rows"), F.count("value").alias("distinct_values"), F.min("value").alias("example"))
+    share = F.col("rows") / df.agg(F.count("*")).scalar()
+    return shapes.select("column", "shape", "rows", share.alias("share"), "distinct_values", "example")
+
+
 def describe_quartiles(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 

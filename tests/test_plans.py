@@ -6,9 +6,14 @@ import re
 import pytest
 
 from tablecraft.plans import catalogue as K
+from tablecraft.plans import coin_reports as M
 from tablecraft.plans import coins as B
 from tablecraft.plans import councils as C
+from tablecraft.plans import counties as N
+from tablecraft.plans import customers as U
 from tablecraft.plans import enrollments as E
+from tablecraft.plans import raw_text as X
+from tablecraft.plans import recommendations as V
 from tablecraft.plans import retail as R
 
 RELATIONAL_JOBS = [
@@ -18,6 +23,8 @@ RELATIONAL_JOBS = [
     K.primary_key_violations, K.foreign_key_violations, K.email_sharing, K.rating_summary,
     K.watch_rate_sets, C.property_report_job, C.type_counts_job,
     B.first_per_file_job, B.top_n_job, B.market_refine_job, B.latest_market_view_job,
+    M.price_change_history, N.county_market_report, U.cohort_retention_report, U.customer_scores_report,
+    V.movies_watched_together, V.viewer_recommendations, X.raw_text_shapes,
 ]
 
 
