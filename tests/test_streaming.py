@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from oracle import rows_of
 from tablecraft.plans import retail as R
 from tablecraft.plans.catalogue import SCHEMAS
+from tablecraft.streaming import charts
 from tablecraft.streaming import coins as CS
 from tablecraft.streaming import retail as RS
 from tablecraft.streaming import watch as WS
@@ -62,6 +63,24 @@ def test_watch_stream_keeps_each_row_once(spark):
         [c.strip() for c in SCHEMAS["watch_history"].split(",")]
 
 
+def test_daily_lists_take_late_rows_and_ignore_repeats(spark, tmp_path):
+    # Made-up views: history_id, user_id, movie_id and day of March 2024.
+    first = [(1, 1, 7, 2), (2, 2, 7, 2), (3, 1, 8, 2), (4, 1, 8, 2), (5, None, 9, 3), (6, 3, 7, None), (7, 3, None, 2)]
+    late = [(2, 2, 7, 2), (8, 1, 8, 1), (9, 2, 9, 2), (10, 3, 9, 2), (11, 1, 7, 2), (12, 4, 99, 2), (13, 5, 8, 4)]
+    movies = spark.createDataFrame([(7, "Seven"), (7, "Seven"), (8, None), (9, "Nine")], "movie_id long, title string")
+    state, landing = f"{tmp_path}/state", f"{tmp_path}/landing"
+    assert charts.daily_top_movies(spark, state, movies).count() == 0
+    for name, views in (("a", first), ("b", late)):
+        df = spark.createDataFrame(views, "history_id long, user_id long, movie_id long, day int")
+        df.selectExpr("history_id", "user_id", "movie_id", "cast(make_date(2024, 3, day) as timestamp) as watched_at").write.parquet(f"{landing}/{name}")
+        charts.run_daily_watch_stream(spark, landing, state)
+        got = {(r.watch_date.day, r.rank, *r[2:]) for r in charts.daily_top_movies(spark, state, movies, n=2).collect()}
+        if name == "a":
+            assert got == {(2, 1, 7, "Seven", 2, 2, None), (2, 2, 8, None, 1, 2, None), (3, 1, 9, "Nine", 0, 1, None)}
+    assert got == {(1, 1, 8, None, 1, 1, None), (2, 1, 7, "Seven", 2, 3, None), (2, 2, 9, "Nine", 2, 2, None),
+                   (3, 1, 9, "Nine", 0, 1, 2), (4, 1, 8, None, 1, 1, None)}
+
+
 def _snapshot(path, ids):
     # Made-up market records for the test; the first id repeats within the file.
     recs = [{"id": i, "symbol": i[:3], "name": i.title(), "current_price": float(n + 1),
