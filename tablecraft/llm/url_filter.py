@@ -10,15 +10,15 @@ part of a blocked site and the other way round.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tablecraft.llm.frames import ascii_lower, table
+from tablecraft.llm.frames import ascii_lower, stored, table
 from tablecraft.session import ship_package
 
-#: Most characters of entries that one broadcast trie may hold (some 100 MB in a worker).
+#: Most characters of entries that one broadcast trie may hold (some 100 MB in a worker); longer lists take several.
 MAX_TRIE_CHARS = 20_000_000
 
 #: The entries of the page report: (verdict, host and path).
@@ -43,6 +43,7 @@ class UrlTrie:
                 *segments, last = path.split("/")
                 for segment in segments:
                     node = node.setdefault("segments", {}).setdefault(segment, {})
+                node.setdefault("lengths", set()).add(len(last))
                 node = node.setdefault("starts", {}).setdefault(last, {})
             if node.get("entry", ("", ""))[1] != "block":  # on both lists: blocked
                 node["entry"] = (rule, verdict)
@@ -62,10 +63,9 @@ class UrlTrie:
         node, best = node.get("path") if path.startswith("/") else None, None
         at = 1
         while node is not None:
-            starts = node.get("starts", {})
-            for start in sorted(starts, key=len, reverse=True):
-                if path.startswith(start, at):
-                    best = starts[start]["entry"]
+            for length in sorted(node.get("lengths", ()), reverse=True):  # a few, however many entries a folder has
+                if (start := node["starts"].get(path[at:at + length])) is not None:
+                    best = start["entry"]
                     break
             end = path.find("/", at)
             node = node.get("segments", {}).get(path[at:end]) if end >= 0 else None
@@ -73,6 +73,24 @@ class UrlTrie:
         return best
 
 
+def narrowness(entry: tuple[str, str]) -> tuple:
+    """The order in which fitting entries decide: longer hosts, then longer paths, then blocks."""
+    host, slash, path = entry[0].partition("/")
+    return len(host), len(slash + path), entry[1] == "block"
+
+
+def trie_parts(rules: Iterable[tuple[str, str]]) -> Iterator[list[tuple[str, str]]]:
+    """The entries in parts of at most ``MAX_TRIE_CHARS`` characters; one empty part if there are none."""
+    part, chars = [], 0
+    for verdict, rule in rules:
+        if part and chars + len(rule) > MAX_TRIE_CHARS:
+            yield part
+            part, chars = [], 0
+        part.append((verdict, rule))
+        chars += len(rule)
+    yield part
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty for NULL or without ``://``."""
     pattern = r"^[\s\S]*?://([^/?#]*)([^?#]*)"
@@ -87,29 +105,33 @@ def judge_urls(df: DataFrame, url_col: str, rules: Iterable[tuple[str, str]],
     ``rules`` are (verdict, entry) pairs. A URL that no entry fits has a NULL
     ``rule`` and the ``default`` verdict; so has a NULL, empty or malformed
     URL. Rows are never dropped or merged. Existing columns named ``host``,
-    ``path``, ``rule`` or ``verdict`` are replaced. The trie is broadcast;
-    more entries than ``MAX_TRIE_CHARS`` are refused: split such a list and
-    call the filter once for each part.
+    ``path``, ``rule`` or ``verdict`` are replaced. The trie is broadcast.
+    Entries of more than ``MAX_TRIE_CHARS`` take several tries, one after another: the
+    table is stored in between, so that a worker holds one at a time, and the narrowest entry of all decides.
     """
-    rules = list(rules)
-    if (chars := sum(len(rule) for _, rule in rules)) > MAX_TRIE_CHARS:
-        raise ValueError(f"{chars} characters of entries; one trie holds {MAX_TRIE_CHARS}")
-    spark = df.sparkSession
-    ship_package(spark)
-    trie = spark.sparkContext.broadcast(UrlTrie(rules))
-
-    @F.arrow_udf("struct<rule:string,verdict:string>")
-    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [trie.value.find(h, p) or (None, default)
-                 for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
-        return pa.StructArray.from_arrays(
-            [pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], ["rule", "verdict"])
-
+    ship_package(df.sparkSession)
     host, path = host_and_path(F.col(url_col))
     kept = [F.col(c) for c in df.columns if c not in ("host", "path", "rule", "verdict")]
-    parts = df.select(*kept, host.alias("host"), path.alias("path"))
-    judged = parts.withColumn("__judged", decide("host", "path"))
-    return judged.select(*parts.columns, "__judged.rule", "__judged.verdict")
+    judged = df.select(*kept, host.alias("host"), path.alias("path"), F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
+    for number, part in enumerate(trie_parts(rules)):
+        judged = judge_part(stored(judged, "url-verdicts") if number else judged, UrlTrie(part))
+    return judged
+
+
+def judge_part(judged: DataFrame, entries: UrlTrie) -> DataFrame:
+    """Replace rule and verdict of the URLs for which ``entries`` has a narrower entry."""
+    trie = judged.sparkSession.sparkContext.broadcast(entries)
+
+    @F.arrow_udf("struct<rule:string,verdict:string>")
+    def decide(hosts: pa.Array, paths: pa.Array, rules: pa.Array, verdicts: pa.Array) -> pa.Array:
+        decided = []
+        for host, path, *known in zip(*(x.to_pylist() for x in (hosts, paths, rules, verdicts))):
+            found = trie.value.find(host, path)
+            decided.append(found if found and (known[0] is None or narrowness(found) > narrowness(known)) else known)
+        return pa.StructArray.from_arrays([pa.array([x[i] for x in decided], pa.string()) for i in (0, 1)], ["rule", "verdict"])
+
+    return judged.withColumn("__judged", decide("host", "path", "rule", "verdict")).select(
+        *[c for c in judged.columns if c not in ("rule", "verdict")], "__judged.rule", "__judged.verdict")
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,28 +1,34 @@
 """URL verdicts against a plain search of all entries; chat texts through a round trip."""
 
 import hashlib
+import time
+
+import pytest
 
 from tablecraft.llm.chat_format import conversation_digests, format_turns, read_turns
-from tablecraft.llm.url_filter import judge_urls
+from tablecraft.llm import url_filter
+from tablecraft.llm.url_filter import UrlTrie, judge_urls, page_url_verdicts
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("block", "com"),
          ("allow", "shop.com/a/b"), ("allow", "twice.net/"), ("block", "twice.net/")]
 
 
-def plain_verdict(url):
+def plain_verdict(url, rules=RULES):
     """The longest fitting entry, host first, by trying every one."""
     rest = (url or "").partition("://")[2]
     cut = min((rest.index(c) for c in "/?#" if c in rest), default=len(rest))
     host, path = rest[:cut].lower(), rest[cut:].split("?")[0].split("#")[0]
     fits = []
-    for verdict, rule in RULES:
+    for verdict, rule in rules:
         rule_host, slash, rule_path = rule.partition("/")
         if (host == rule_host or host.endswith("." + rule_host)) and path.startswith(slash + rule_path):
             fits.append((len(rule_host), len(rule_path), verdict == "block", rule, verdict))
     return max(fits)[3:] if fits else (None, "allow")
 
 
-def test_url_verdicts_equal_a_search_of_all_entries(spark):
+@pytest.mark.parametrize("trie_chars", [url_filter.MAX_TRIE_CHARS, 30, 1])
+def test_url_verdicts_equal_a_search_of_all_entries(spark, monkeypatch, trie_chars):
+    monkeypatch.setattr(url_filter, "MAX_TRIE_CHARS", trie_chars)  # smaller ones split the entries over several tries
     urls = ["http://a.example.org/es/x", "https://example.org/en/17?q=/es/", "http://example.org/en/2", "http://EXAMPLE.org/es",
             "http://other.org", "http://other.org/", "ftp://shop.com/a/bc", "http://my.shop.com/a/", "http://notcom/", "x.com/a",
             "http://com#/a", "http://twice.net/", "", None, "http://", "http://a.org/x\nhttp://b.com/", "http://shop.com/a/b/c/d"]
@@ -31,7 +37,21 @@ def test_url_verdicts_equal_a_search_of_all_entries(spark):
     assert got == {i: plain_verdict(u) for i, u in enumerate(urls)}
 
 
+def test_verdicts_of_all_pages(spark, data_root):
+    urls = {r.page_id: r.url for r in spark.read.parquet(f"{data_root}/odd/pages.parquet").collect()}
+    got = {r.page_id: (r.rule, r.verdict) for r in page_url_verdicts(spark, f"{data_root}/odd").collect()}
+    assert got == {page: plain_verdict(url, url_filter.PAGE_RULES) for page, url in urls.items()} and got
+
+
+def test_many_entries_in_one_folder_take_no_longer():
+    trie = UrlTrie([("block", f"a.org/{n}") for n in range(100_000)])
+    start = time.process_time()
+    assert {trie.find("www.a.org", f"/{n}x")[0] for n in range(50_000)} == {f"a.org/{n}" for n in range(50_000)}
+    assert time.process_time() - start < 5
+
+
 def test_url_filter_takes_an_empty_table(spark):
+    assert judge_urls(spark.createDataFrame([("http://a.org/",)], "url string"), "url", []).first()[1:] == ("a.org", "/", None, "allow")
     assert judge_urls(spark.createDataFrame([], "url string"), "url", RULES).count() == 0
 
 
