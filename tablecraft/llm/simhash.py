@@ -98,7 +98,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     differ = left["a"].bitwiseXOR(right["b"])
     near = ((left["key"] == right["key"]) & (F.bit_count(differ.bitwiseAND(chain)) <= 3 * max_bits // SEGMENTS)
             & (F.bit_count(differ) <= max_bits) & (left["a"] != right["b"]))
-    return left.join(right, near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # The key lists are many times longer than the stored fingerprints that Spark judges their size by, so neither is broadcast.
+    return left.join(right.hint("merge"), near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -58,6 +58,12 @@ def test_all_near_pairs_are_found(spark):
     assert sorted(map(tuple, got)) == sorted(want) and len(want) > 100
 
 
+def test_key_lists_of_fingerprints_are_not_broadcast(spark, tmp_path):
+    spark.range(100).selectExpr("xxhash64(id) as fp").write.parquet(f"{tmp_path}/prints")
+    pairs = simhash.near_pairs(spark.read.parquet(f"{tmp_path}/prints"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     draw = random.Random(2)
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(draw.randrange(200, 300), draw.randrange(200, 300)) for _ in range(60)]
