@@ -69,8 +69,13 @@ def blank_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """Drop exact duplicate rows; NULLs compare equal."""
-    return df.dropDuplicates()
+    """Drop exact duplicate rows; NULLs compare equal.
+
+    Each task first keeps the distinct rows of its part in memory. So rows are dealt into parts of moderate size
+    before, however large the files are. Many copies of one row are dealt over several parts.
+    """
+    dealt = df.withColumn("__part", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])).hint("rebalance", "__part")
+    return dealt.drop("__part").dropDuplicates()
 
 
 def dedup_by_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:

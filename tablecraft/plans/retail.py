@@ -7,8 +7,9 @@ cleaned rows.
 
 Plan shape: the scan reads only the declared columns; normalization and the
 validity filter run inside the scan's code-generated stage; exact
-de-duplication is one partial-then-final aggregate (one shuffle, hashed on
-the whole row, so hot products or users cannot skew it). Group reports add
+de-duplication deals rows into parts of moderate size, then is one
+partial-then-final aggregate (both shuffles hashed on the whole row, so hot
+products or users cannot skew them). Group reports add
 one more shuffle on their key after map-side partial aggregation.
 """
 
@@ -22,7 +23,7 @@ from tablecraft.functions.numeric import (floor_div_mod, hash_int_range, hash_un
 from tablecraft.functions.temporal import ISO_DATETIME, parse_iso_timestamp
 from tablecraft.functions.text import blank_to_null
 from tablecraft.operators import profile
-from tablecraft.operators.clean import classify
+from tablecraft.operators.clean import classify, dedup_rows
 from tablecraft.session import job_dir, read_table
 from tablecraft.sources.sinks import write_csv, write_parquet, write_partitioned
 
@@ -67,7 +68,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
     """
     norm = normalize_events(raw.select(*RAW_COLUMNS))
     valid = norm.filter(valid_line(F.col("price"), F.col("quantity")))  # NULL fails, and stays pushable
-    distinct = valid.dropDuplicates()
+    distinct = dedup_rows(valid)
     ts = parse_iso_timestamp(F.col("event_time"))
     return distinct.withColumns({
         "event_ts": ts,
@@ -89,7 +90,8 @@ SQL_STAGES = {
                lower(trim(email)) AS email,
                event_time, user_id, product_id, price, quantity
         FROM {raw}""",
-    "distinct": "SELECT DISTINCT * FROM {normalized}",
+    "dealt": "SELECT /*+ REBALANCE(part) */ *, xxhash64(*) AS part FROM {normalized}",
+    "distinct": "SELECT DISTINCT * EXCEPT (part) FROM {dealt}",
     "valid": """
         SELECT * FROM {distinct}
         WHERE quantity >= 1 AND price > 0 AND NOT isnan(price)""",
@@ -102,7 +104,7 @@ SQL_STAGES = {
 
 
 def clean_events_sql(spark: SparkSession, raw: DataFrame, prefix: str = "retail") -> DataFrame:
-    """The same cleaning as chained SQL views: raw, normalized, distinct, valid, clean.
+    """The same cleaning as chained SQL views: raw, normalized, dealt, distinct, valid, clean.
 
     Registers ``{prefix}_raw`` and one view per stage; returns the last view
     with the twelve columns of the SQL form (no parsed timestamp).

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from oracle import rows_of
 from tablecraft.operators import clean, combine, constraints
 from tablecraft.sources.tables import chain_views
+from tablecraft.plans import retail
 
 
 @pytest.fixture()
@@ -77,3 +78,12 @@ def test_chain_views(spark):
         "chain_valid": "SELECT * FROM chain_distinct WHERE q >= 1",
     })
     assert rows_of(out) == rows_of(spark.createDataFrame([("a", 1)], "s string, q int"))
+
+
+def test_distinct_rows_are_dealt_into_parts_before_any_task_keeps_them(spark):
+    raw = spark.createDataFrame([("2024-01-01 10:00:00", 1, 2, " de", "Web", "ad", 2.0, 3, "", None)] * 3
+                                + [(None, 1, 2, "de", "web", "ad", 2.0, 3, None, None)], retail.RAW_SCHEMA)
+    for clean in (retail.clean_events(raw), retail.clean_events_sql(spark, raw, "dealt_rows")):
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+        assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.rindex("HashAggregate"):]
+        assert clean.count() == 2
