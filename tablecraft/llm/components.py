@@ -5,7 +5,8 @@ larger neighbours, then its smaller ones (Kiveris et al., "Connected
 Components in MapReduce and Beyond"). The edges shrink to one star for each
 component in about log(diameter) rounds. All steps are joins and partial
 aggregates, so a node of any degree is no task of its own, and each round
-is written to the shared job folder.
+is written to the shared job folder. The joins are sorted: broadcast tables
+of nodes would grow with the graph, in the memory of the driver.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.filter("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         # A node that sees nothing smaller ties its neighbours to itself; all edges point down from here.
         down = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(down, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
+        small = large.join(down.hint("merge"), "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                              F.col("least").alias("b")).distinct()
         edges = stored(small.unionByName(down.select("a", F.col("least").alias("b"))).distinct(), "edges")
         last, mark = mark, _mark(edges)

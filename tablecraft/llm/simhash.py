@@ -110,16 +110,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     included. Texts without words (NULL, empty, blank) share fingerprint 0 and are
     linked like any other. Repeated rows are kept; a NULL id is never
     a group's smallest, unless there is no other. Equal fingerprints are one node,
-    so copies cost nothing in the search for links.
+    so copies cost nothing in the search for links. No join is broadcast, as all tables grow with the documents.
     """
     rows = stored(with_fingerprints(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),
                                     "text", "fp", size).select("doc_id", "fp"), "fingerprints")
     prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
     roots = connected_components(near_pairs(prints.select("fp"), max_bits))
-    grouped = prints.join(roots, prints["fp"] == roots["node"], "left").select(
+    grouped = prints.join(roots.hint("merge"), prints["fp"] == roots["node"], "left").select(
         "fp", "least", F.coalesce("root", "fp").alias("root"))
     least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(grouped.join(least, "root").select("fp", "component_id"), "fp").select(
+    return rows.join(grouped.join(least.hint("merge"), "root").select("fp", "component_id").hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -137,4 +137,4 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys = {"__none": F.col(id_col).isNull(), "__id": F.coalesce(id_col, F.lit(0)), "__text": F.xxhash64(text_col)}
     keyed = docs.select(F.struct(*(c.alias(name) for name, c in keys.items())).alias("key"), F.col(text_col).alias("text"))
     first = near_duplicates(keyed, "key", "text", size, max_bits).select("component_id.*").distinct()
-    return docs.withColumns(keys).join(first, [*keys], "left_semi").dropDuplicates([*keys]).select(*docs.columns)
+    return docs.withColumns(keys).join(first.hint("merge"), [*keys], "left_semi").dropDuplicates([*keys]).select(*docs.columns)

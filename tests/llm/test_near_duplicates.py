@@ -4,7 +4,7 @@ import random
 
 import xxhash
 
-from tablecraft.llm import simhash
+from tablecraft.llm import components, simhash
 from tablecraft.llm.components import connected_components
 
 
@@ -64,6 +64,16 @@ def test_key_lists_of_fingerprints_are_not_broadcast(spark, tmp_path):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark, tmp_path, monkeypatch):
+    plans = []
+    kept = components.stored
+    monkeypatch.setattr(components, "stored", lambda df, label: plans.append(df) or kept(df, label))
+    spark.createDataFrame([(i, f"word{i // 2} and some more") for i in range(40)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    plans.append(simhash.one_of_each_group(spark.read.parquet(f"{tmp_path}/docs")))
+    assert len(plans) > 2 and plans[-1].count() == 20
+    assert not any("Broadcast" in df._jdf.queryExecution().executedPlan().toString() for df in plans)
+
+
 def test_components_of_chains_and_stars(spark):
     draw = random.Random(2)
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(draw.randrange(200, 300), draw.randrange(200, 300)) for _ in range(60)]
