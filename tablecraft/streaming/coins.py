@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from tablecraft.plans.coins import (MARKET_COLUMNS, METADATA_COLUMNS, first_market_rows, first_metadata_rows,
                                     is_json_name, latest_landing, parse_snapshots)
 from tablecraft.session import parquet_or_empty
-from tablecraft.sources.files import null_tokens_to_null, parse_json_array
+from tablecraft.sources.files import folders_listed_together, null_tokens_to_null, parse_json_array
 
 LANDING_SCHEMA = "body string, file_path string, landed_at timestamp"
 PLAN_SCHEMA = "file_path string, landed_at timestamp, stored string, run string"
@@ -224,18 +224,19 @@ def run_auto_ingest(spark: SparkSession, csv_dir: str, table_dir: str, schema: T
     keeps the folder's name (of ``name=value`` the value) as its ``source_file``.
     """
     string_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    rows = (spark.readStream.schema(string_schema).option("header", "true").option("escape", '"')
-            .option("recursiveFileLookup", "true").csv(csv_dir))
-    typed = rows.select(*[
-        (null_tokens_to_null(F.col(f.name), null_tokens).try_cast(f.dataType)
-         if not isinstance(f.dataType, T.TimestampType)
-         else F.try_to_timestamp(null_tokens_to_null(F.col(f.name), null_tokens),
-                                 F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))).alias(f.name)
-        for f in schema.fields], source_name(F.col("_metadata.file_path")).alias("source_file"))
-    query = (typed.writeStream.format("parquet").option("path", f"{table_dir}/rows")
-             .option("checkpointLocation", f"{table_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with folders_listed_together(spark):
+        rows = (spark.readStream.schema(string_schema).option("header", "true").option("escape", '"')
+                .option("recursiveFileLookup", "true").csv(csv_dir))
+        typed = rows.select(*[
+            (null_tokens_to_null(F.col(f.name), null_tokens).try_cast(f.dataType)
+             if not isinstance(f.dataType, T.TimestampType)
+             else F.try_to_timestamp(null_tokens_to_null(F.col(f.name), null_tokens),
+                                     F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))).alias(f.name)
+            for f in schema.fields], source_name(F.col("_metadata.file_path")).alias("source_file"))
+        query = (typed.writeStream.format("parquet").option("path", f"{table_dir}/rows")
+                 .option("checkpointLocation", f"{table_dir}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 def warehouse_rows(spark: SparkSession, tables: dict[str, tuple[str, T.StructType]]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oracle import rows_of
 from tablecraft.operators.profile import order_statistics
 from tablecraft.plans import coins as C
-from tablecraft.sources.files import split_json_array
+from tablecraft.sources.files import LISTING, split_json_array
 from tablecraft.streaming import coins as CS
 
 NAME = "raw/feed-0/cryptodata_raw_2024-03-0{} 10:00:00.000001.json"
@@ -83,6 +83,24 @@ def test_a_later_upload_replaces_the_earlier_one(spark, zones, streamed):
     assert prices(CS.refined_market(spark, zones[2])) == [("2024-03-01", "d", 4), ("2024-03-02", "a", 3)]
 
 
+@pytest.mark.parametrize("read", ["loaded"])
+def test_many_folders_are_listed_in_few_tasks(spark, zones, tmp_path, read):
+    spark.range(150).selectExpr("id as file_path", "timestamp'2024-03-09' as landed_at", "'a,1' as value").write.partitionBy("file_path", "landed_at").text(f"{tmp_path}/files")
+    before, group = [spark.conf.get(key) for key in LISTING], f"listing-{read}"
+    spark.sparkContext.setJobGroup(group, "lists folders")
+    try:
+        {"loaded": lambda: CS.run_auto_ingest(spark, f"{tmp_path}/files", zones[2], CS.MARKET_TABLE_SCHEMA),
+         "refined": lambda: CS.run_refine_stream(spark, f"{tmp_path}/files", zones[2]),
+         "listed": lambda: CS.list_landing(spark, f"{tmp_path}/files"),
+         "read": lambda: CS.read_landing(spark, f"{tmp_path}/files")}[read]()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert tasks and max(tasks) <= 64
+    assert [spark.conf.get(key) for key in LISTING] == before
+
+
 def test_incremental_result_equals_the_batch_result(spark, data_root, zones):
     files = spark.read.parquet(f"{data_root}/odd/coin_snapshot_files.parquet")
     want = C.first_market_rows(C.valid_snapshot_files(files))
