@@ -83,7 +83,7 @@ def test_a_later_upload_replaces_the_earlier_one(spark, zones, streamed):
     assert prices(CS.refined_market(spark, zones[2])) == [("2024-03-01", "d", 4), ("2024-03-02", "a", 3)]
 
 
-@pytest.mark.parametrize("read", ["loaded", "refined"])
+@pytest.mark.parametrize("read", ["loaded", "refined", "listed", "read"])
 def test_many_folders_are_listed_in_few_tasks(spark, zones, tmp_path, read):
     spark.range(150).selectExpr("id as file_path", "timestamp'2024-03-09' as landed_at", "'a,1' as value").write.partitionBy("file_path", "landed_at").text(f"{tmp_path}/files")
     before, group = [spark.conf.get(key) for key in LISTING], f"listing-{read}"
