@@ -50,15 +50,19 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def _counts(words: pa.ChunkedArray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each text has each of ``slots``, and the length of its whole count vector."""
+    """How often each text has each of ``slots``, and the length of its whole count vector.
+
+    The words of a text are in ascending order, so equal ones are neighbours and need no sorting.
+    """
     words = words.combine_chunks()
     rows, slot = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy()), words.flatten().to_numpy()
-    pairs, times = np.unique(np.stack([rows, slot]), axis=1, return_counts=True)
-    lengths = np.sqrt(np.bincount(pairs[0], times.astype(float) ** 2, len(words)))
-    at = np.minimum(np.searchsorted(slots, pairs[1]), len(slots) - 1)
-    known = slots[at] == pairs[1]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(slot, prepend=-1))
+    rows, slot, times = rows[starts], slot[starts], np.diff(starts, append=len(rows))
+    lengths = np.sqrt(np.bincount(rows, times.astype(float) ** 2, len(words)))
+    at = np.minimum(np.searchsorted(slots, slot), len(slots) - 1)
+    known = slots[at] == slot
     counts = np.zeros((len(words), len(slots)))
-    counts[pairs[0][known], at[known]] = times[known]
+    counts[rows[known], at[known]] = times[known]
     return counts, lengths
 
 
@@ -70,7 +74,8 @@ def _search(queries: DataFrame, postings: DataFrame, first: pa.Table, k: int) ->
     """
     sizes = postings.groupBy("slot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("text_blocks"))
     asked = queries.groupBy("slot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("query_blocks"))
-    sizes = asked.join(sizes, "slot", "left").fillna(1, ["text_blocks"])
+    # One row a slot is little to send everywhere. Spark would send the postings, judging them by their stored texts.
+    sizes = F.broadcast(asked.join(sizes, "slot", "left").fillna(1, ["text_blocks"]))
     block = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     texts = postings.join(sizes, "slot").withColumn("text_block", block("text", "text_blocks")).withColumn("query_block", every("query_blocks"))
@@ -138,11 +143,11 @@ def nearest_by_words(queries: DataFrame, texts: DataFrame, k: int = 3, slots: in
         F.row_number().over(Window.partitionBy("query").orderBy(F.asc_nulls_last("texts"), F.desc("slot"))).alias("turn"))
     terms = _stored(terms, "query-terms")
 
-    rarest = terms.filter("turn = 1").select("query", "slot").join(distinct_queries, "query")
+    rarest = terms.filter("turn = 1").select("query", "slot").join(distinct_queries.hint("merge"), "query")
     found = _stored(_search(rarest, postings, first, k), "nearest-by-rarest-word")
     bound = _best(found, k).groupBy("query").agg(F.max("distance").alias("bound"), F.count("*").alias("known"))
     closest = F.sqrt(2 - 2 * F.least(F.lit(1.0), F.sqrt(F.col("left") / F.col("whole"))))
     others = terms.filter("turn > 1 and texts is not null").join(bound, "query").filter(
-        (closest <= F.col("bound") + 10.0 ** -DIGITS) | (F.col("known") < k)).select("query", "slot").join(distinct_queries, "query")
+        (closest <= F.col("bound") + 10.0 ** -DIGITS) | (F.col("known") < k)).select("query", "slot").join(distinct_queries.hint("merge"), "query")
     best = _best(found.unionByName(_search(others, postings, first, k)), k)
     return asked.join(distinct_queries, "words").join(best, "query").select("request_id", "rank", "id", "distance")

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.operators import word_search
 from tablecraft.plans import collection, profiles
@@ -118,3 +119,14 @@ def test_stored_profiles_of_the_tables(spark, data_root):
     rows = profiles.read_profiles(spark, f"{data_root}/odd").distinct().collect()
     want = {(r.id, r.email or None, r.city or None, r.search_text) for r in rows if plain_vector(r.search_text) is not None}
     assert {tuple(r)[:4] for r in got} == want and len(got) == len(want)
+
+
+def test_postings_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([(i, [i % 3, 5], [i]) for i in range(60)], "text long, words array<int>, ids array<long>").write.parquet(f"{tmp_path}/texts")
+    texts = spark.read.parquet(f"{tmp_path}/texts")
+    postings = texts.withColumn("slot", F.explode("words"))
+    queries = spark.read.parquet(f"{tmp_path}/texts").select(F.col("text").alias("query"), "words", F.col("words")[0].alias("slot"))
+    found = word_search._search(queries, postings, texts.select("words", "ids").limit(1).toArrow(), 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
+    assert found.filter("query = 7").orderBy("distance", "id").first()["id"] == 1
