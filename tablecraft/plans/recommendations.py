@@ -23,11 +23,11 @@ def nearest_audiences(watched: DataFrame, n: int = 10) -> DataFrame:
     shared viewers, then to the smaller id.
     """
     viewers = watched.groupBy("movie_id").agg(F.count("*").alias("viewers"))
-    pairs = (shared_members(watched, "user_id", "movie_id")
+    pairs = (shared_members(watched, "user_id", "movie_id", nearest=n)
              .join(viewers.toDF("item", "item_viewers"), "item").join(viewers.toDF("other", "other_viewers"), "other"))
     similarity = F.col("shared") / (F.col("item_viewers") + F.col("other_viewers") - F.col("shared"))
-    sides = [F.struct(F.col(a).alias("movie_id"), F.col(b).alias("other_movie_id")) for a, b in (("item", "other"), ("other", "item"))]
-    both = pairs.select(F.inline(F.array(*sides)), F.col("shared").alias("shared_viewers"), similarity.alias("similarity"))
+    both = pairs.select(F.col("item").alias("movie_id"), F.col("other").alias("other_movie_id"), F.col("shared").alias("shared_viewers"),
+                        similarity.alias("similarity"))
     best = top_n_per_group(both, ["movie_id"], [F.desc("similarity"), F.desc("shared_viewers"), F.asc("other_movie_id")], n)
     return best.select("movie_id", "rank", "other_movie_id", "shared_viewers", "similarity")
 

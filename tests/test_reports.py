@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tablecraft.operators import pairs
 from tablecraft.operators.history import with_previous
 from tablecraft.operators.pairs import shared_members
 from tablecraft.operators.profile import score_against_all, text_shapes
@@ -68,3 +69,17 @@ def test_shapes_of_odd_texts(spark):
            text_shapes(spark.createDataFrame([(t, 1) for t in texts], "t string, n int")).collect()}
     assert got == {"-9.9%": (2, 2, "-13.5%"), "a ": (1, 1, "York "), "á ": (1, 1, "Éḿ "), "9,9.9": (1, 1, "1,250.0"), "9": (1, 1, "٣٤"),
                    "": (1, 1, ""), None: (2, 0, None), "a9a9": (1, 1, "a1b2"), "a\n": (1, 1, "\U0001d54f\n")}
+
+
+@pytest.mark.parametrize("at_once", [8, 1 << 21])
+def test_nearest_items_by_shared_members(spark, monkeypatch, at_once):
+    """One member has every item, and one item nearly every member; lists are counted in pieces and at once."""
+    monkeypatch.setattr(pairs, "_AT_ONCE", at_once)
+    rows = [(u, i) for u in range(30) for i in range(50) if u == 0 or (i == 7 and u != 3) or (u * i) % 11 == 5]
+    members = {i: {u for u, own in rows if own == i} for _, i in rows}
+    want = set()
+    for i, own in members.items():
+        others = [(-len(own & m) / len(own | m), -len(own & m), o) for o, m in members.items() if o != i and own & m]
+        want |= {(i, o, -shared) for _, shared, o in sorted(others)[:4]}
+    got = pairs.shared_members(spark.createDataFrame(rows, "u int, i int"), "u", "i", 9, nearest=4)
+    assert {(r.item, r.other, r.shared) for r in got.collect()} == want
