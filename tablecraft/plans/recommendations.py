@@ -40,14 +40,16 @@ def movies_watched_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend(watched: DataFrame, near: DataFrame, viewers: DataFrame, n: int = 10) -> DataFrame:
     """For each viewer, the ``n`` unseen movies with the greatest summed similarity to those they have watched.
 
-    ``because_movie_id`` is the watched movie that is most similar to the recommended one. Watched
-    movies take part in the same grouping as the candidates, so what was seen drops out without another join.
+    ``because_movie_id`` is the watched movie that is most similar to the recommended one. A watched
+    movie is dealt to its viewer together with the movies near it, as one row, and takes part in the same grouping as
+    they do, so what was seen drops out without another join. Every candidate has a list of its own, as nearness goes both ways.
     """
     seen = watched.join(viewers.select("user_id").distinct(), "user_id", "left_semi")
-    lists = near.groupBy("movie_id").agg(F.collect_list(F.struct("other_movie_id", "similarity")).alias("near"))
-    found = seen.join(lists, "movie_id").select("user_id", F.col("movie_id").alias("because"), F.inline("near"))
-    candidates = found.withColumn("seen", F.lit(False)).unionByName(
-        seen.select("user_id", F.col("movie_id").alias("other_movie_id"), F.lit(True).alias("seen")), allowMissingColumns=True)
+    near = near.groupBy("movie_id").agg(F.collect_list(F.struct("other_movie_id", "similarity")).alias("near"))
+    found = seen.join(near, "movie_id").repartition("user_id")
+    itself = F.struct(F.col("movie_id").alias("other_movie_id"), F.lit(None).cast("double").alias("similarity"))
+    candidates = found.select("user_id", F.col("movie_id").alias("because"), F.inline(F.concat("near", F.array(itself)))) \
+        .withColumn("seen", F.col("similarity").isNull())
     exact = F.sum(F.col("similarity").cast("decimal(20,18)"))  # the same in any order of the rows
     scored = candidates.groupBy("user_id", F.col("other_movie_id").alias("recommended_movie_id")).agg(
         F.round(exact.cast("double"), 9).alias("score"), F.min_by("because", F.struct(-F.col("similarity"), "because")).alias("because_movie_id"),
